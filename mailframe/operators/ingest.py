@@ -55,27 +55,28 @@ def parse_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _falsy(v: Column) -> Column:
-    """A JSON value that is null, empty text, zero, false, an empty list or an empty object."""
-    kind = F.schema_of_variant(v)
-    return (
-        v.isNull()
-        | F.is_variant_null(v)
-        | ((kind == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
-        | ((kind == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(False)))
-        | ((kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") | kind.startswith("FLOAT")
-            | kind.startswith("INT") | kind.startswith("SMALLINT") | kind.startswith("TINYINT"))
-           & (F.try_variant_get(v, "$", "double") == 0))
-        | (kind.startswith("ARRAY") & (F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 0))
-        | (kind == "OBJECT<>")
-    )
+# Text of JSON values that may be falsy when they are not strings: zero, false, [], {}.
+_MAYBE_FALSY = r"^(-?0(\.0*)?([eE][+-]?[0-9]+)?|false|\[\]|\{\})$"
 
 
 def validation_error(value: Column) -> Column:
-    """Why a topic value is rejected, or null when it is valid."""
-    fields = F.from_json(value, ", ".join(f"{name} variant" for name in REQUIRED_FIELDS))
-    checks = [F.when(_falsy(fields.getField(name)), F.lit(f"Missing or empty field: {name}")) for name in REQUIRED_FIELDS]
-    return F.when(~_is_object(value) | value.isNull(), F.lit(INVALID_JSON)).otherwise(F.coalesce(*checks))
+    """Why a topic value is rejected, or null when it is valid.
+
+    Fields are read as text first; only text that could come from a falsy
+    non-string JSON value (``0``, ``false``, ``[]``, ``{}``) is re-read as a
+    variant to learn its JSON type.
+    """
+    texts = F.from_json(value, ", ".join(f"{name} string" for name in REQUIRED_FIELDS))
+    variants = F.from_json(value, ", ".join(f"{name} variant" for name in REQUIRED_FIELDS))
+
+    def falsy(name: str) -> Column:
+        text = texts.getField(name)
+        not_text = F.schema_of_variant(variants.getField(name)) != "STRING"
+        return text.isNull() | (text == "") | F.when(text.rlike(_MAYBE_FALSY), not_text).otherwise(F.lit(False))
+
+    checks = [F.when(falsy(name), F.lit(f"Missing or empty field: {name}")) for name in REQUIRED_FIELDS]
+    is_object = value.isNotNull() & _is_object(value)
+    return F.when(~is_object, F.lit(INVALID_JSON)).otherwise(F.coalesce(*checks))
 
 
 def validate_topic(records: DataFrame) -> DataFrame:
@@ -145,8 +146,11 @@ def first_delivery(messages: DataFrame) -> DataFrame:
     return firsts.unionByName(messages.where(F.col("id").isNull()))
 
 
-def bronze_from_topic(records: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Batch form of the bronze stream: validate, parse, keep first deliveries, enrich."""
+def bronze_from_topic(records: DataFrame, processed_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Batch form of the bronze stream: validate, parse, keep first deliveries, enrich.
+
+    ``keep`` names topic columns (such as ``kafka_timestamp``) to carry along.
+    """
     valid = validate_topic(records).where(F.col("valid")).drop("valid", "error")
     parsed = first_delivery(parse_messages(valid))
-    return enrich(parsed, processed_at).select(*BRONZE_COLUMNS)
+    return enrich(parsed, processed_at).select(*BRONZE_COLUMNS, *keep)
