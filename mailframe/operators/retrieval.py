@@ -48,29 +48,28 @@ def chat_intent_retrieval(requests: DataFrame, index: DataFrame, limit: int = IN
     """
     intent = F.col("intent")
     has_date = F.col("specific_date").isNotNull()
-    important = requests.where(intent == "IMPORTANT")
-    by_date = requests.where((intent == "SPECIFIC_DATE") & has_date)
-    temporal = requests.where(intent == "TEMPORAL")
-    semantic = requests.where(intent == "SEMANTIC")
-    other = requests.where(~F.coalesce(intent.isin("IMPORTANT", "TEMPORAL", "SEMANTIC"), F.lit(False)) & ~F.coalesce((intent == "SPECIFIC_DATE") & has_date, F.lit(False)))
-
-    def branch(hits: DataFrame, part: int) -> DataFrame:
-        return hits.withColumn("_part", F.lit(part))
-
-    time_by_period = search.period_search(other.where(F.col("period").isNotNull()), index, limit)
-    time_by_date = search.date_search(other.where(F.col("period").isNull() & has_date), index, limit)
-    parts = [
-        branch(search.important_search(important, index, limit), 0),
-        branch(search.date_search(by_date, index, limit), 0),
-        branch(search.period_search(temporal, index, limit), 0),
-        branch(search.l2_search(semantic, index), 0),
-        branch(time_by_period, 0),
-        branch(time_by_date, 0),
-        branch(search.l2_search(other, index), 1),
-    ]
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+    kind = (
+        F.when(intent == "IMPORTANT", "important")
+        .when((intent == "SPECIFIC_DATE") & has_date, "date")
+        .when(intent == "TEMPORAL", "period")
+        .when(intent == "SEMANTIC", "distance")
+        .otherwise("mixed")
+    )
+    routed = requests.withColumn("_kind", kind)
+    mixed = F.col("_kind") == "mixed"
+    # Each search runs once over every request that needs it; mixed requests
+    # list their time hits (part 0) before their distance hits (part 1).
+    by_period = routed.where((F.col("_kind") == "period") | (mixed & F.col("period").isNotNull()))
+    by_date = routed.where((F.col("_kind") == "date") | (mixed & F.col("period").isNull() & has_date))
+    by_distance = routed.where(F.col("_kind").isin("distance", "mixed"))
+    part = F.when(mixed, 1).otherwise(0)
+    distance_hits = search.l2_search(by_distance, index).join(routed.select("request_id", part.alias("_part")), "request_id")
+    hits = (
+        search.important_search(routed.where(F.col("_kind") == "important"), index, limit).withColumn("_part", F.lit(0))
+        .unionByName(search.date_search(by_date, index, limit).withColumn("_part", F.lit(0)))
+        .unionByName(search.period_search(by_period, index, limit).withColumn("_part", F.lit(0)))
+        .unionByName(distance_hits)
+    )
     order = Window.partitionBy("request_id").orderBy("_part", "rank")
     ranked = hits.withColumn("_final", F.row_number().over(order)).where(F.col("_final") <= limit)
     intents = requests.select("request_id", "intent")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -18,10 +19,27 @@ JOB_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (as ``--py-files`` would), once per application."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="mailframe-pkg-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "mailframe"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job needs (UTC session zone, AQE)."""
+    """Apply the settings every job needs (UTC session zone, AQE) and ship the package to workers."""
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
