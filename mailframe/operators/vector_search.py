@@ -122,7 +122,6 @@ def _scorer(kind: str, k: int, threshold: float | None, with_criteria: bool):
             keys = np.round(score, 6)
             if threshold is not None:
                 ok &= score >= threshold
-            ok &= q_ok[:, None]
             picked = _top_k_rows(keys, ok, ids, k)
             rows = [(req["request_id"].iat[i], ids[j], score[i, j], keys[i, j]) for i, js in enumerate(picked) for j in js]
         else:
