@@ -33,6 +33,28 @@ def _is_object(value: Column) -> Column:
     return F.json_object_keys(value).isNotNull()
 
 
+_MESSAGE = "_message"
+
+
+def _object_or_null(value: Column, parsed: Column) -> Column:
+    """``parsed`` when ``value`` is a JSON object, else null.
+
+    ``from_json`` yields all-null fields for text that is not an object, so
+    only such rows (junk, or an object without known keys) are checked again.
+    """
+    all_null = F.lit(True)
+    for name in [*MESSAGE_TEXT_FIELDS, "labels"]:
+        all_null = all_null & parsed.getField(name).isNull()
+    return F.when(value.isNotNull() & F.when(all_null, _is_object(value)).otherwise(F.lit(True)), parsed)
+
+
+def with_message(records: DataFrame) -> DataFrame:
+    """Add the parsed message struct once, so validation and parsing share one JSON parse."""
+    if _MESSAGE in records.columns:
+        return records
+    return records.withColumn(_MESSAGE, _object_or_null(F.col("value"), F.from_json(F.col("value"), MESSAGE_SCHEMA)))
+
+
 def parse_messages(records: DataFrame) -> DataFrame:
     """Parse each record's JSON value into typed message columns.
 
@@ -40,10 +62,9 @@ def parse_messages(records: DataFrame) -> DataFrame:
     ``to``.  A value that is not a JSON object gives all fields null; a
     non-text JSON value in a text field gives its JSON text.
     """
-    parsed = F.from_json(F.col("value"), MESSAGE_SCHEMA)
-    msg = F.when(_is_object(F.col("value")), parsed)
-    return records.select(
-        *[c for c in records.columns if c != "value"],
+    msg = F.col(_MESSAGE)
+    return with_message(records).select(
+        *[c for c in records.columns if c not in ("value", _MESSAGE)],
         msg.getField("message_id").alias("id"),
         msg.getField("user_email").alias("user_email"),
         msg.getField("sender").alias("from"),
@@ -59,29 +80,32 @@ def parse_messages(records: DataFrame) -> DataFrame:
 _MAYBE_FALSY = r"^(-?0(\.0*)?([eE][+-]?[0-9]+)?|false|\[\]|\{\})$"
 
 
-def validation_error(value: Column) -> Column:
+def _validation_error(value: Column, msg: Column) -> Column:
     """Why a topic value is rejected, or null when it is valid.
 
-    Fields are read as text first; only text that could come from a falsy
+    Fields are read as text; only text that could come from a falsy
     non-string JSON value (``0``, ``false``, ``[]``, ``{}``) is re-read as a
     variant to learn its JSON type.
     """
-    texts = F.from_json(value, ", ".join(f"{name} string" for name in REQUIRED_FIELDS))
     variants = F.from_json(value, ", ".join(f"{name} variant" for name in REQUIRED_FIELDS))
 
     def falsy(name: str) -> Column:
-        text = texts.getField(name)
+        text = msg.getField(name)
         not_text = F.schema_of_variant(variants.getField(name)) != "STRING"
         return text.isNull() | (text == "") | F.when(text.rlike(_MAYBE_FALSY), not_text).otherwise(F.lit(False))
 
     checks = [F.when(falsy(name), F.lit(f"Missing or empty field: {name}")) for name in REQUIRED_FIELDS]
-    is_object = value.isNotNull() & _is_object(value)
-    return F.when(~is_object, F.lit(INVALID_JSON)).otherwise(F.coalesce(*checks))
+    return F.when(msg.isNull(), F.lit(INVALID_JSON)).otherwise(F.coalesce(*checks))
 
 
-def validate_topic(records: DataFrame) -> DataFrame:
-    """Judge every topic record: ``valid`` and ``error`` columns; nothing is dropped or deduplicated."""
-    return records.withColumn("error", validation_error(F.col("value"))).withColumn("valid", F.col("error").isNull())
+def validate_topic(records: DataFrame, keep_message: bool = False) -> DataFrame:
+    """Judge every topic record: ``valid`` and ``error`` columns; nothing is dropped or deduplicated.
+
+    With ``keep_message`` the parsed message struct stays for ``parse_messages``.
+    """
+    judged = with_message(records).withColumn("error", _validation_error(F.col("value"), F.col(_MESSAGE)))
+    judged = judged.withColumn("valid", F.col("error").isNull())
+    return judged if keep_message else judged.drop(_MESSAGE)
 
 
 def validation_summary(validated: DataFrame) -> DataFrame:
@@ -151,6 +175,6 @@ def bronze_from_topic(records: DataFrame, processed_at: Column | None = None, ke
 
     ``keep`` names topic columns (such as ``kafka_timestamp``) to carry along.
     """
-    valid = validate_topic(records).where(F.col("valid")).drop("valid", "error")
+    valid = validate_topic(records, keep_message=True).where(F.col("valid")).drop("valid", "error")
     parsed = first_delivery(parse_messages(valid))
     return enrich(parsed, processed_at).select(*BRONZE_COLUMNS, *keep)

@@ -93,3 +93,13 @@ def watermark_late_data(spark: SparkSession, root: str, delay: str = "5 seconds"
 
     b = bronze_from_topic(t.mail_stream, processed_at=as_of_column(), keep=("kafka_timestamp",))
     return watermark_drops(b, delay)
+
+
+def vector_export_import(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    """Export the index with vectors as bracketed text, then read the export back into vectors."""
+    from mailframe.sources.tables import SCHEMAS
+
+    export_dir = export_dir or scratch_path(spark, "index-export")
+    lake.export_index_csv(tables(spark, root).mail_index, export_dir)
+    back = lake.import_index_csv(spark, export_dir, SCHEMAS["mail_index"])
+    return back.select("email_id", "user_id", "date", "subject_embedding", "body_embedding")

@@ -35,3 +35,33 @@ def write_gold(gold: DataFrame, path: str) -> None:
 def export_gold_jdbc(gold: DataFrame, url: str, table: str = "email_daily_summary", properties: dict | None = None) -> None:
     """Replace the content of a relational table with the gold summary."""
     gold.write.mode("overwrite").jdbc(url, table, properties=properties or {})
+
+
+def export_index_csv(index: DataFrame, path: str) -> None:
+    """Write index rows as delimited text, vectors as ``[x,y,...]`` and every other column as text."""
+    from mailframe.functions.vectors import vector_text
+
+    cols = []
+    for field in index.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.simpleString().startswith("array"):
+            cols.append(vector_text(c).alias(field.name))
+        else:
+            cols.append(c.cast("string").alias(field.name))
+    index.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+
+
+def import_index_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an exported index back with the declared index schema; vectors are parsed from text."""
+    from mailframe.functions.vectors import parse_vector_text
+
+    text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
+    raw = spark.read.schema(text_schema).option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.dataType.simpleString().startswith("array"):
+            cols.append(parse_vector_text(c).alias(field.name))
+        else:
+            cols.append(c.cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
