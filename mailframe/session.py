@@ -40,6 +40,7 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
     ship_package(spark)
+    checkpoint_root(spark)
     return spark
 
 
