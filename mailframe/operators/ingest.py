@@ -99,13 +99,13 @@ def _validation_error(value: Column, msg: Column) -> Column:
 
 
 def validate_topic(records: DataFrame, keep_message: bool = False) -> DataFrame:
-    """Judge every topic record: ``valid`` and ``error`` columns; nothing is dropped or deduplicated.
+    """Check every topic record: ``valid`` and ``error`` columns; nothing is dropped or deduplicated.
 
     With ``keep_message`` the parsed message struct stays for ``parse_messages``.
     """
-    judged = with_message(records).withColumn("error", _validation_error(F.col("value"), F.col(_MESSAGE)))
-    judged = judged.withColumn("valid", F.col("error").isNull())
-    return judged if keep_message else judged.drop(_MESSAGE)
+    checked = with_message(records).withColumn("error", _validation_error(F.col("value"), F.col(_MESSAGE)))
+    checked = checked.withColumn("valid", F.col("error").isNull())
+    return checked if keep_message else checked.drop(_MESSAGE)
 
 
 def validation_summary(validated: DataFrame) -> DataFrame:

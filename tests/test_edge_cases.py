@@ -1,4 +1,8 @@
-"""Operators on small hand-built rows, including odd ones, with expected values worked out by hand."""
+"""Operators on small hand-built rows, including odd ones, with expected values worked out by hand.
+
+All addresses, messages and payloads here are made up for the tests; some are
+deliberately corrupted (broken base64, bytes that are not UTF-8, junk JSON).
+"""
 
 from __future__ import annotations
 
