@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.llm import decontamination, language, mixing, near_duplicates, personal_data
+from mailframe.llm import chat_formats, decontamination, fingerprints, language, licenses, mixing, near_duplicates, personal_data, quality, toxicity
 from mailframe.llm.inputs import held_out, read_table
+from mailframe.llm.near_duplicates import fingerprint_text
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +49,57 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     matched = decontamination.benchmark_matches(docs, read_table(spark, root, "benchmark"))
     return matched.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and its edited text, and for every 20th id the number of documents near it."""
+    found = fingerprints.document_fingerprints(read_table(spark, root, "documents")).checkpoint()
+    near = fingerprints.count_near(found.select("code"), found.where("doc_id % 20 = 0").select("code"))
+    asked = F.when(F.col("doc_id") % 20 == 0, F.col("n_near"))
+    return found.join(near, "code", "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprint_text(F.col("code")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_code")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("code"), F.col("edited_code")).alias("near_edited"),
+        fingerprints.likeness(F.col("code"), F.col("next_code")).alias("near_next"),
+        asked.alias("n_near"),
+    )
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices per document: the places of the short phrases, and the labels of all templates."""
+    found = licenses.license_notices(read_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "license.*")
+    phrases = F.filter("notices", lambda n: n["phrase"])
+
+    def labels(notices):
+        return F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["first_word"]).alias("first_word"),
+        F.array_max(phrases["first_word"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.col("notices")["exact"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def quality_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Importance weight of every document, and which documents the resampling selects."""
+    return quality.resample(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "labels"))
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation, rendered from the perspective of each of its speakers."""
+    return chat_formats.rotate_perspectives(read_table(spark, root, "conversations"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, read_table(spark, root, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
