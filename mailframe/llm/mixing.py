@@ -92,8 +92,13 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target
         "n_tokens": token_count(F.col("text")),
         "mix_order": F.xxhash64(F.col("doc_id"), F.lit(seed)),
     })
-    totals = sized.groupBy("mix_key").agg(F.sum("n_tokens").alias("total"), F.count("*").alias("docs")).checkpoint()
-    everything, n_docs = totals.agg(F.sum("total"), F.sum("docs")).first()
+    # Each source's random order is cut into slices, so that one large source spreads over many tasks.
+    slices = 1 + docs.count() // ROWS_PER_SLICE
+    sized = sized.withColumn("mix_slice", F.floor(F.shiftrightunsigned("mix_order", 11) * F.lit(slices / 2**53)))
+    # All weights and offsets follow from the tokens per slice, so the texts are counted only here and in the result.
+    sliced = sized.groupBy("mix_key", "mix_slice").agg(F.sum("n_tokens").alias("own")).checkpoint()
+    totals = sliced.groupBy("mix_key").agg(F.sum("own").alias("total"))
+    everything = totals.agg(F.sum("total")).first()[0]
     shares = totals.select("mix_key", "total", (F.col("total") / F.lit(max(everything or 0, 1))).alias("share"))
     filled = shares.where("total > 0")
     mix = find_exponent(filled, max_repeats, target_entropy, budget_share) if everything else Mix(1.0, 0.0, 1.0, 1.0, 1.0)
@@ -103,11 +108,8 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target
         F.when(F.col("total") > 0, F.pow("share", F.lit(mix.exponent)) / mix.norm).otherwise(0.0).alias("source_weight"),
         F.when(F.col("total") > 0, F.pow("share", F.lit(mix.exponent - 1)) * mix.scale).otherwise(1.0).alias("reads"),
     )
-    # Each source's random order is cut into slices, so that one large source spreads over many tasks.
-    slices = 1 + (n_docs or 0) // ROWS_PER_SLICE
-    sized = sized.withColumn("mix_slice", F.floor(F.shiftrightunsigned("mix_order", 11) * F.lit(slices / 2**53)))
     earlier = Window.partitionBy("mix_key").orderBy("mix_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sized.groupBy("mix_key", "mix_slice").agg(F.sum("n_tokens").alias("own")).withColumn("before", F.coalesce(F.sum("own").over(earlier), F.lit(0)))
+    offsets = sliced.withColumn("before", F.coalesce(F.sum("own").over(earlier), F.lit(0)))
     offsets = offsets.join(plan, "mix_key").select("mix_key", "mix_slice", "before", "total", "source_weight", "reads")
     within = Window.partitionBy("mix_key", "mix_slice").orderBy("mix_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.join(offsets, ["mix_key", "mix_slice"]).withColumn("place", (F.col("before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))) / F.col("total"))
