@@ -61,3 +61,9 @@ def cut(c: Column, n: int) -> Column:
 def is_blank(c: Column) -> Column:
     """Null or empty text."""
     return c.isNull() | (c == "")
+
+
+def is_json_object(text: Column) -> Column:
+    """True if a text is one JSON object and nothing else; Spark's JSON readers ignore what follows an object."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))

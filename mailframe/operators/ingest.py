@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions.dates import iso_instant
-from mailframe.functions.text import last_bracketed_or_trimmed, domain_of_address, owner_address
+from mailframe.functions.text import domain_of_address, is_json_object, last_bracketed_or_trimmed, owner_address
 
 # Text fields of a topic message, and the list of labels.
 MESSAGE_TEXT_FIELDS = ["message_id", "user_email", "subject", "sender", "recipient", "timestamp", "body"]
@@ -29,30 +29,16 @@ BRONZE_COLUMNS = [
 ]
 
 
-def _is_object(value: Column) -> Column:
-    return F.json_object_keys(value).isNotNull()
-
-
 _MESSAGE = "_message"
 
 
-def _object_or_null(value: Column, parsed: Column) -> Column:
-    """``parsed`` when ``value`` is a JSON object, else null.
-
-    ``from_json`` yields all-null fields for text that is not an object, so
-    only such rows (junk, or an object without known keys) are checked again.
-    """
-    all_null = F.lit(True)
-    for name in [*MESSAGE_TEXT_FIELDS, "labels"]:
-        all_null = all_null & parsed.getField(name).isNull()
-    return F.when(value.isNotNull() & F.when(all_null, _is_object(value)).otherwise(F.lit(True)), parsed)
-
-
 def with_message(records: DataFrame) -> DataFrame:
     """Add the parsed message struct once, so validation and parsing share one JSON parse."""
     if _MESSAGE in records.columns:
         return records
-    return records.withColumn(_MESSAGE, _object_or_null(F.col("value"), F.from_json(F.col("value"), MESSAGE_SCHEMA)))
+    parsed = F.when(is_json_object(F.col("value")), F.from_json(F.col("value"), MESSAGE_SCHEMA))
+    # A generator keeps filters on the message above the parse; pushed below, each would parse again.
+    return records.select("*", F.explode(F.array(parsed)).alias(_MESSAGE))
 
 
 def parse_messages(records: DataFrame) -> DataFrame:
@@ -164,10 +150,10 @@ def first_delivery(messages: DataFrame) -> DataFrame:
     Rows with a null id are all kept.  The ranking shuffles on ``id`` only,
     so a mailbox that owns a large share of the mail does not make a hot task.
     """
-    order = Window.partitionBy("id").orderBy("kafka_timestamp", "kafka_partition", "kafka_offset")
-    keyed = messages.where(F.col("id").isNotNull())
-    firsts = keyed.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
-    return firsts.unionByName(messages.where(F.col("id").isNull()))
+    # Rows without an id rank by themselves, so that they don't meet in one task.
+    alone = F.when(F.col("id").isNull(), F.xxhash64("kafka_partition", "kafka_offset"))
+    order = Window.partitionBy("id", alone).orderBy("kafka_timestamp", "kafka_partition", "kafka_offset")
+    return messages.withColumn("_n", F.row_number().over(order)).where((F.col("_n") == 1) | F.col("id").isNull()).drop("_n")
 
 
 def bronze_from_topic(records: DataFrame, processed_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -66,7 +66,7 @@ def gold_daily_summary(bronze: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFr
     )
 
 
-def approx_domain_reach(bronze: DataFrame, relative_sd: float = 0.05) -> DataFrame:
+def approx_domain_reach(bronze: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Per UTC day and sender domain: exact mail count and HyperLogLog++ distinct sender addresses.
 
     The sketch keeps memory per group fixed however many senders a domain

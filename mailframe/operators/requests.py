@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.functions.text import strip_whitespace
+from mailframe.functions.text import is_json_object, strip_whitespace
 
 # Retrieval strategies a request may name; anything else means SEMANTIC_FIRST.
 STRATEGIES = ["FILTER_FIRST", "SEMANTIC_FIRST", "HYBRID", "GLOBAL_CONTEXT"]
@@ -30,7 +30,7 @@ def _criteria(raw: Column) -> dict[str, Column]:
     text = strip_whitespace(F.regexp_replace(raw, _FENCES, ""))
     keys = F.json_object_keys(text)
     v = F.from_json(text, ", ".join(f"{k} variant" for k in CRITERIA_TYPES))
-    ok = keys.isNotNull() & F.forall(keys, lambda k: k.isin(*CRITERIA_TYPES))
+    ok = is_json_object(text) & F.forall(keys, lambda k: k.isin(*CRITERIA_TYPES))
     for name, kind in CRITERIA_TYPES.items():
         field = v.getField(name)
         absent = field.isNull() | F.is_variant_null(field)
@@ -56,7 +56,7 @@ def request_normalize(requests: DataFrame) -> DataFrame:
     named = strip_whitespace(F.col("strategy"))
     strategy = F.when(named.isin(*STRATEGIES), named).otherwise(F.lit(DEFAULT_STRATEGY))
     route_keys = F.json_object_keys(F.col("route_json"))
-    routed = F.coalesce(F.array_contains(route_keys, "intent"), F.lit(False))
+    routed = is_json_object(F.col("route_json")) & F.coalesce(F.array_contains(route_keys, "intent"), F.lit(False))
     route = F.from_json(F.col("route_json"), "intent string, period string, specific_date string")
     crit = _criteria(F.col("criteria_json"))
     return requests.select(

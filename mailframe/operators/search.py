@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.operators.requests import iso_date
-from mailframe.operators.vector_search import blocked_top_k
+from mailframe.operators.vector_search import blocked_top_k, with_mail_criteria, with_request_criteria
 
 HIT_COLUMNS = ["request_id", "rank", "email_id", "sender", "subject", "date", "similarity"]
 
@@ -168,5 +168,5 @@ def hybrid_search(requests: DataFrame, index: DataFrame, k: int = TOP_K, min_sco
     cand = _mail(index).select(
         "email_id", "user_id", "subject_embedding", "body_embedding", "sender", "sender_domain", "date", "is_important"
     )
-    top = blocked_top_k(req, cand, kind="weighted_cosine", k=k, threshold=min_score, with_criteria=True)
+    top = blocked_top_k(with_request_criteria(req), with_mail_criteria(cand), kind="weighted_cosine", k=k, threshold=min_score, with_criteria=True)
     return _hits(_with_text(top, index).withColumnRenamed("score", "similarity"))

@@ -54,6 +54,8 @@ def _matrix(vectors: pd.Series, dim: int | None) -> tuple[np.ndarray, np.ndarray
 
 
 def _cosine(q: np.ndarray, q_ok: np.ndarray, m: np.ndarray, m_ok: np.ndarray) -> np.ndarray:
+    if not q_ok.any() or not m_ok.any():
+        return np.zeros((len(q), len(m)))
     qn = np.linalg.norm(q, axis=1)
     mn = np.linalg.norm(m, axis=1)
     cos = (q @ m.T) / (np.outer(qn, mn) + COSINE_EPSILON)
@@ -62,33 +64,41 @@ def _cosine(q: np.ndarray, q_ok: np.ndarray, m: np.ndarray, m_ok: np.ndarray) ->
     return cos
 
 
+def with_request_criteria(requests: DataFrame) -> DataFrame:
+    """Criteria in the form in which blocks compare them: lower-case text, and dates as microseconds."""
+    return requests.withColumns({
+        "sender": F.coalesce(F.lower("sender"), F.lit("")),
+        "sender_domain": F.coalesce(F.lower("sender_domain"), F.lit("")),
+        "from_date": F.unix_micros(F.col("from_date").cast("timestamp")).cast("double"),
+        "to_date": F.unix_micros(F.date_add("to_date", 1).cast("timestamp")).cast("double"),
+        "is_important": F.coalesce(F.col("is_important").cast("int"), F.lit(-1)),
+    })
+
+
+def with_mail_criteria(mail: DataFrame) -> DataFrame:
+    """The mail columns that ``with_request_criteria`` is compared with."""
+    return mail.withColumns({
+        "sender": F.coalesce(F.lower("sender"), F.lit("")),
+        "sender_domain": F.coalesce(F.lower("sender_domain"), F.lit("")),
+        "date": F.unix_micros("date").cast("double"),
+        "is_important": F.coalesce(F.col("is_important").cast("int"), F.lit(-2)),
+    })
+
+
+def _contains(needles: pd.Series, texts: pd.Series) -> np.ndarray:
+    """Which texts hold each needle; each distinct needle is sought in all texts at once. An empty one is in every text."""
+    haystack = texts.to_numpy(dtype=str)
+    distinct, place = np.unique(needles.to_numpy(dtype=str), return_inverse=True)
+    return np.stack([np.strings.find(haystack, needle) >= 0 for needle in distinct])[place]
+
+
 def _criteria_mask(req: pd.DataFrame, cand: pd.DataFrame) -> np.ndarray:
     """Which candidates pass each request's criteria (null or empty criteria are not applied)."""
-    mask = np.ones((len(req), len(cand)), dtype=bool)
-    sender = cand["sender"].astype(object)
-    domain = cand["sender_domain"].astype(object)
-    dates = pd.to_datetime(cand["date"], utc=True)
-    important = cand["is_important"].astype(object)
-    low_sender = sender.map(lambda s: s.lower() if isinstance(s, str) else None)
-    low_domain = domain.map(lambda s: s.lower() if isinstance(s, str) else None)
-    for i, r in enumerate(req.itertuples(index=False)):
-        row = mask[i]
-        if isinstance(r.sender, str) and r.sender != "":
-            needle = r.sender.lower()
-            row &= low_sender.map(lambda s: s is not None and needle in s).to_numpy(dtype=bool)
-        if isinstance(r.sender_domain, str) and r.sender_domain != "":
-            needle = r.sender_domain.lower()
-            row &= low_domain.map(lambda s: s is not None and needle in s).to_numpy(dtype=bool)
-        if r.from_date is not None and not pd.isna(r.from_date):
-            lo = pd.Timestamp(r.from_date).tz_localize("UTC")
-            row &= (dates >= lo).fillna(False).to_numpy(dtype=bool)
-        if r.to_date is not None and not pd.isna(r.to_date):
-            hi = pd.Timestamp(r.to_date).tz_localize("UTC") + pd.Timedelta(days=1)
-            row &= (dates < hi).fillna(False).to_numpy(dtype=bool)
-        if r.is_important is not None and not pd.isna(r.is_important):
-            want = bool(r.is_important)
-            row &= important.map(lambda x: x is not None and not pd.isna(x) and bool(x) == want).to_numpy(dtype=bool)
-    return mask
+    dates = cand["date"].to_numpy(np.float64)[None, :]
+    low, high = (req[name].to_numpy(np.float64)[:, None] for name in ("from_date", "to_date"))
+    wanted, important = req["is_important"].to_numpy()[:, None], cand["is_important"].to_numpy()[None, :]
+    mask = _contains(req["sender"], cand["sender"]) & _contains(req["sender_domain"], cand["sender_domain"])
+    return mask & (np.isnan(low) | (dates >= low)) & (np.isnan(high) | (dates < high)) & ((wanted == -1) | (wanted == important))
 
 
 def _top_k_rows(keys: np.ndarray, ok: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
@@ -126,6 +136,8 @@ def _scorer(kind: str, k: int, threshold: float | None, with_criteria: bool):
             rows = [(req["request_id"].iat[i], ids[j], score[i, j], keys[i, j]) for i, js in enumerate(picked) for j in js]
         else:
             b, b_ok, _ = _matrix(cand["body_embedding"], d if q_ok.any() else None)
+            if not q_ok.any() or not b_ok.any():
+                return pd.DataFrame({f.name: pd.Series(dtype=object) for f in _RESULT.fields})
             sq = np.maximum((q * q).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * (q @ b.T), 0.0)
             approx = np.sqrt(sq)
             ok &= q_ok[:, None] & b_ok[None, :]

@@ -48,7 +48,7 @@ def export_index_csv(index: DataFrame, path: str) -> None:
             cols.append(vector_text(c).alias(field.name))
         else:
             cols.append(c.cast("string").alias(field.name))
-    index.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+    index.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("multiLine", "true").csv(path)
 
 
 def import_index_csv(spark: SparkSession, path: str, schema) -> DataFrame:
