@@ -1,4 +1,4 @@
-"""Dense vector arithmetic as Spark higher-order functions, in double precision."""
+"""Dense vectors as text, and the constant that guards their cosine."""
 
 from __future__ import annotations
 
@@ -9,33 +9,6 @@ from pyspark.sql import functions as F
 COSINE_EPSILON = 1e-10
 
 
-def dot(a: Column, b: Column) -> Column:
-    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-
-def norm(a: Column) -> Column:
-    return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-
-
-def guarded_cosine(a: Column, q: Column, a_norm: Column, q_norm: Column) -> Column:
-    """``dot / (|a||q| + 1e-10)``; a null or empty vector gives 0, unequal lengths are an error."""
-    empty = a.isNull() | q.isNull() | (F.size(a) == 0) | (F.size(q) == 0)
-    return (
-        F.when(empty, F.lit(0.0))
-        .when(F.size(a) != F.size(q), F.raise_error(F.lit("vectors of unequal length")).cast("double"))
-        .otherwise(dot(a, q) / (a_norm * q_norm + F.lit(COSINE_EPSILON)))
-    )
-
-
-def euclidean(a: Column, b: Column) -> Column:
-    """``sqrt(sum((a_i - b_i)^2))``; unequal lengths are an error."""
-    diffs = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.when(F.size(a) != F.size(b), F.raise_error(F.lit("vectors of unequal length")).cast("double")).otherwise(
-        F.sqrt(F.aggregate(diffs, F.lit(0.0).cast("double"), lambda acc, v: acc + v))
-    )
-
-
 def vector_text(v: Column) -> Column:
     """A vector as ``[x,y,...]`` text with no spaces; null stays null."""
     return F.when(v.isNotNull(), F.concat(F.lit("["), F.array_join(F.transform(v, lambda x: x.cast("string")), ","), F.lit("]")))

@@ -34,9 +34,11 @@ def domain_windows(bronze: DataFrame, width: str = "1 hour", with_subjects: bool
 def gold_daily_summary(bronze: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFrame:
     """Per day: total mail, the top domains as ``domain:n`` joined by ``|``, and the busiest UTC hour."""
     dated = bronze.where(F.col("date").isNotNull())
-    totals = dated.groupBy("date").agg(F.count(F.lit(1)).alias("total_emails"))
+    # The mail is counted once; totals, domains and hours are sums of these counts.
+    counts = dated.groupBy("date", "sender_domain", F.hour("email_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("date").agg(F.sum("n").alias("total_emails"))
 
-    domains = dated.where(F.col("sender_domain").isNotNull()).groupBy("date", "sender_domain").agg(F.count(F.lit(1)).alias("n"))
+    domains = counts.where(F.col("sender_domain").isNotNull()).groupBy("date", "sender_domain").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("date").orderBy(F.col("n").desc(), F.col("sender_domain"))
     top_domains = (
         domains.withColumn("r", F.row_number().over(by_count))
@@ -47,9 +49,9 @@ def gold_daily_summary(bronze: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFr
     )
 
     hours = (
-        dated.where(F.col("email_timestamp").isNotNull())
-        .groupBy("date", F.hour("email_timestamp").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        counts.where(F.col("hour").isNotNull())
+        .groupBy("date", "hour")
+        .agg(F.sum("n").alias("n"))
         .groupBy("date")
         .agg(F.min_by(F.struct("hour", "n"), F.struct(-F.col("n"), F.col("hour"))).alias("_h"))
     )

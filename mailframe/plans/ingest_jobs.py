@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailframe.operators import ingest
 from mailframe.plans.common import as_of_column, tables
+from mailframe.session import scratch_path
 
 
 def parse_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -14,9 +15,20 @@ def parse_messages(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_messages(t.mail_stream.drop("kafka_timestamp"))
 
 
-def topic_validation(spark: SparkSession, root: str) -> DataFrame:
+def topic_validation(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Judge every topic record, and publish the outcome under ``output_dir``.
+
+    ``processed`` holds the valid values, ``rejects`` the invalid records with
+    their errors, and ``counts`` the records per error.
+    """
     t = tables(spark, root)
-    return ingest.validate_topic(t.mail_stream).select(*ingest.TOPIC_KEY, "valid", "error", "value")
+    out = output_dir or scratch_path(spark, "validation")
+    ingest.validate_topic(t.mail_stream).select(*ingest.TOPIC_KEY, "valid", "error", "value").write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.where("valid").select("value").write.parquet(f"{out}/processed")
+    checked.where("NOT valid").drop("valid").write.parquet(f"{out}/rejects")
+    ingest.validation_summary(checked).write.parquet(f"{out}/counts")
+    return checked
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -28,22 +28,20 @@ def silver_backfill_batch(spark: SparkSession, root: str, width: str = "1 hour",
     return spark.read.parquet(silver_dir)
 
 
-def gold_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return layers.gold_daily_summary(bronze(spark, root))
+def gold_daily_summary(spark: SparkSession, root: str, as_of=None, gold_dir: str | None = None) -> DataFrame:
+    """The daily summary of bronze; it is written to ``gold_dir`` only if the quality gate passes.
 
-
-def gold_refresh(spark: SparkSession, root: str, as_of=None, gold_dir: str | None = None) -> DataFrame:
-    """Run the quality gate, and write gold for the recomputed dates only when it passes.
-
-    Returns the gate record; it is also appended to ``<gold_dir>/_quality``.
+    Only the dates that were computed are replaced there.  The gate's record
+    is appended to ``<gold_dir>/_quality`` either way.
     """
     gold_dir = gold_dir or scratch_path(spark, "gold")
-    b = bronze(spark, root, as_of).checkpoint()
+    b = bronze(spark, root, as_of)
+    summary = layers.gold_daily_summary(b)
     gate = quality.quality_gate(b, as_of_column(as_of)).withColumn("checked_at", as_of_column(as_of)).checkpoint()
     gate.write.mode("append").parquet(f"{gold_dir}/_quality")
     if gate.first()["status"] == "PASS":
-        lake.write_gold(layers.gold_daily_summary(b), gold_dir)
-    return gate
+        lake.write_gold(summary, gold_dir)
+    return summary
 
 
 def quality_report(spark: SparkSession, root: str, as_of=None, user_email: str | None = None, report_dir: str | None = None) -> DataFrame:

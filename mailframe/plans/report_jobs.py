@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,8 +162,10 @@ def index_refresh(spark: SparkSession, root: str, model: Embedder | None = None,
     existing = t.mail_index.select("email_id")
     try:
         existing = existing.unionByName(spark.read.parquet(index_dir).select("email_id"))
-    except Exception:
-        pass
+    except AnalysisException as error:
+        # The first run finds no folder, or one without a file yet.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
     rows = new_index_rows(bronze_from_topic(t.mail_stream, processed_at=as_of_column()), t.mailboxes, existing.withColumn("user_id", F.lit(None)))
     embedded = rows.select(
         "*",
