@@ -58,8 +58,11 @@ def quality_by_mailbox(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return quality.quality_by_mailbox(bronze(spark, root, as_of), as_of_column(as_of))
 
 
-def quality_gate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return quality.quality_gate(bronze(spark, root, as_of), as_of_column(as_of))
+def quality_gate(spark: SparkSession, root: str, as_of=None, report_dir: str | None = None) -> DataFrame:
+    """Judge bronze for the gold layer, and append the record with its run time."""
+    gate = quality.quality_gate(bronze(spark, root, as_of), as_of_column(as_of)).checkpoint()
+    gate.withColumn("checked_at", as_of_column(as_of)).write.mode("append").parquet(report_dir or scratch_path(spark, "quality-gate"))
+    return gate
 
 
 def approx_domain_reach(spark: SparkSession, root: str) -> DataFrame:
