@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.llm import decontamination, language, mixing, near_duplicates, personal_data
-from mailframe.llm.inputs import prepare, read_table
+from mailframe.llm.inputs import pack, prepare, read_table
 from mailframe.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and texts without a letter."""
     prepare(spark)
-    predicted = language.predict_language(docs, language.learn_languages(docs))
-    return predicted.where(F.col("language.lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    predicted = language.predict_language(pack(docs, "text"), language.learn_languages(docs))
+    return predicted.where(F.col("language.lang_pred") != language.UNDETERMINED).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    matched = decontamination.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return matched.where(F.size("leaks") == 0).select(*docs.columns)
+    matched = decontamination.benchmark_matches(pack(docs, "text"), read_table(spark, sf_dir, "benchmark"))
+    return matched.where(F.size("leaks") == 0).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

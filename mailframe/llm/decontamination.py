@@ -143,7 +143,7 @@ class Passages:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``leaks``: an array of (item_id, start, end, edits), empty for clean texts.
+    """``docs`` with ``leaks``: an array of (item_id, start, end, edits), empty for clean texts; a column of that name is replaced.
 
     ``start`` and ``end`` are byte positions in the normalized text.  Items
     that are null or hold fewer than q characters can't be told apart from

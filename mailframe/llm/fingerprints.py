@@ -52,7 +52,8 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: fingerprints of its text and its edited text, and how alike they and the next document's are.
 
     Columns: doc_id, n_chars, edited_sha256, code, edited_code, next_code and
-    next_id.  Null texts count as empty.  If the next doc_id repeats, its
+    next_id.  Null texts count as empty.  Rows without a doc_id have no place
+    in the order of ids and are left out.  If the next doc_id repeats, its
     smallest fingerprint counts.  An empty table gives an empty result.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))

@@ -28,6 +28,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{root}/{name}.parquet")
 
 
+def pack(table: DataFrame, *names: str | Column) -> DataFrame:
+    """``table`` as one struct column ``row``, with the named columns beside it.
+
+    Columns added by an operator then never clash with the table's own;
+    ``select("row.*")`` gives the table back.
+    """
+    return table.select(F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in table.columns)).alias("row"), *names)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

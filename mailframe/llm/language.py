@@ -127,7 +127,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def predict_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``language``: a struct of ``lang_pred`` and ``score``.
+    """``docs`` with ``language``: a struct of ``lang_pred`` and ``score``; a column of that name is replaced.
 
     ``score`` is the probability of the chosen language given the code
     lengths.  A null text, a text without a letter, or trees that learned no

@@ -118,7 +118,7 @@ class TemplateAutomaton:
 
 
 def license_notices(docs: DataFrame, text_col: str = "text", phrases=PHRASES, notices=NOTICES) -> DataFrame:
-    """``docs`` with ``license``: a struct of ``n_words`` and ``notices``.
+    """``docs`` with ``license``: a struct of ``n_words`` and ``notices``; a column of that name is replaced.
 
     A notice has its label, first and last word (from 0), ``exact``, the share
     of its words that the template fixes, and whether a phrase found it.  Null

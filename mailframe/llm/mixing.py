@@ -17,10 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailframe.llm.inputs import pack
+
 MAX_REPEATS = 2.0
 BLOCKS = 100
 # About so many documents have their order resolved together; no slice of a source holds more.
 ROWS_PER_SLICE = 2000
+# Slices are summed up within stretches of so many, and then the stretches, so that no task sums all slices of a source.
+SLICES_PER_STRETCH = 10_000
 BISECTIONS = 24
 ADDED = ("n_tokens", "source_weight", "pass_no", "block", "slot")
 
@@ -74,6 +78,12 @@ def find_exponent(shares: DataFrame, max_repeats: float | None = MAX_REPEATS, ta
     return best
 
 
+def _sum_before(column: str, groups: list[str], *order: str) -> Column:
+    """Sum of a column over the rows before each row of its group."""
+    before = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(before), F.lit(0))
+
+
 def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None, budget_share: float | None = None, blocks: int = BLOCKS, seed: int = 0) -> DataFrame:
     """``docs`` with ``n_tokens``, ``source_weight``, ``pass_no``, ``block`` and ``slot``, one row per use of a document.
 
@@ -86,12 +96,13 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target
     their own.  Columns of ``docs`` with the names of added ones are replaced.
     An empty table gives an empty result.
     """
-    kept = docs.drop(*ADDED)
-    sized = kept.withColumns({
-        "mix_key": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
-        "n_tokens": token_count(F.col("text")),
-        "mix_order": F.xxhash64(F.col("doc_id"), F.lit(seed)),
-    })
+    sized = pack(
+        docs.drop(*ADDED),
+        "doc_id",
+        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("mix_key"),
+        token_count(F.col("text")).alias("n_tokens"),
+        F.xxhash64(F.col("doc_id"), F.lit(seed)).alias("mix_order"),
+    )
     # Each source's random order is cut into slices, so that one large source spreads over many tasks.
     slices = 1 + docs.count() // ROWS_PER_SLICE
     sized = sized.withColumn("mix_slice", F.floor(F.shiftrightunsigned("mix_order", 11) * F.lit(slices / 2**53)))
@@ -108,11 +119,12 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target
         F.when(F.col("total") > 0, F.pow("share", F.lit(mix.exponent)) / mix.norm).otherwise(0.0).alias("source_weight"),
         F.when(F.col("total") > 0, F.pow("share", F.lit(mix.exponent - 1)) * mix.scale).otherwise(1.0).alias("reads"),
     )
-    earlier = Window.partitionBy("mix_key").orderBy("mix_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.withColumn("before", F.coalesce(F.sum("own").over(earlier), F.lit(0)))
-    offsets = offsets.join(plan, "mix_key").select("mix_key", "mix_slice", "before", "total", "source_weight", "reads")
-    within = Window.partitionBy("mix_key", "mix_slice").orderBy("mix_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.join(offsets, ["mix_key", "mix_slice"]).withColumn("place", (F.col("before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))) / F.col("total"))
+    stretched = sliced.withColumn("stretch", F.floor(F.col("mix_slice") / SLICES_PER_STRETCH))
+    stretches = stretched.groupBy("mix_key", "stretch").agg(F.sum("own").alias("own"))
+    stretches = stretches.select("mix_key", "stretch", _sum_before("own", ["mix_key"], "stretch").alias("earlier"))
+    offsets = stretched.withColumn("inside", _sum_before("own", ["mix_key", "stretch"], "mix_slice")).join(stretches, ["mix_key", "stretch"])
+    offsets = offsets.withColumn("before", F.col("earlier") + F.col("inside")).join(plan, "mix_key").select("mix_key", "mix_slice", "before", "total", "source_weight", "reads")
+    placed = sized.join(offsets, ["mix_key", "mix_slice"]).withColumn("place", (F.col("before") + _sum_before("n_tokens", ["mix_key", "mix_slice"], "mix_order", "doc_id")) / F.col("total"))
     # A document at ``place`` of its source's order is used in each pass that the budget still reaches there.
     # Rounding must not lose the single use that every document has in a budget of one full pass.
     uses = F.ceil(F.col("reads") - F.col("place") - 1e-9)
@@ -120,7 +132,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target
     used = placed.where(uses > 0).withColumn("pass_no", F.explode(F.sequence(F.lit(0), uses.cast("int") - 1)))
     block = F.floor((F.col("pass_no") + F.col("place")) / F.greatest("reads", F.lit(1e-12)) * blocks)
     return used.select(
-        *(F.col(f"`{name}`") for name in kept.columns),
+        "row.*",
         "n_tokens",
         "source_weight",
         "pass_no",

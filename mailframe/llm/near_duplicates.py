@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from mailframe.llm.components import connected_components
 from mailframe.llm.gray_index import gray_rank, group_leaders
+from mailframe.llm.inputs import pack
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -92,26 +93,41 @@ def link_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return keyed.repartition("block", "value").mapInPandas(search, "a long, b long")
 
 
+def _with_roots(codes: DataFrame, max_bits: int) -> DataFrame:
+    """``codes``, one row per distinct ``code``, with the ``root`` that all fingerprints of a group share."""
+    roots = connected_components(link_fingerprints(codes.select("code"), max_bits))
+    return codes.join(roots, codes["code"] == roots["node"], "left").select(*codes.columns, F.coalesce("root", "code").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` and ``component_id``.
 
     ``component_id`` is the smallest id reachable over links of at most
     ``max_bits`` differing bits.  Null, empty and blank texts have
     fingerprint 0 and are linked like any other.  Equal texts have equal
-    fingerprints, so they share a component; repeated rows are kept.  An
-    empty table gives an empty result.
+    fingerprints, so they share a component; repeated rows are kept.  A null
+    id is never the smallest, unless its group has no other.  An empty table
+    gives an empty result.
     """
     coded = docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("code")).checkpoint()
     first = coded.groupBy("code").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(link_fingerprints(first.select("code"), max_bits))
-    grouped = first.join(roots, first["code"] == roots["node"], "left").select("code", "first_id", F.coalesce("root", "code").alias("root"))
+    grouped = _with_roots(first, max_bits)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "root").select("code", "component_id")
     return coded.join(named, "code").select("doc_id", fingerprint_text(F.col("code")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the document of smallest ``doc_id`` of each near-duplicate group; rows that repeat a doc_id go too."""
-    groups = near_duplicate_groups(docs, "doc_id", "text", shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group: the one of smallest ``doc_id``, null ids last.
+
+    If that id has several texts in the group, the one with the smallest hash
+    stays.  Texts that aren't near each other all stay, also under one id.
+    """
+    text_hash = F.xxhash64("text").alias("text_hash")
+    coded = docs.select("doc_id", text_hash, fingerprint(F.col("text"), shingle_words).alias("code")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = coded.groupBy("code").agg(F.min(order).alias("first")).checkpoint()
+    kept = _with_roots(first, max_bits).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    rows = pack(docs, "doc_id", text_hash)
+    found = rows.join(kept, (F.col("text_hash") == F.col("kept_hash")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return found.dropDuplicates(["doc_id", "text_hash"]).select("row.*")

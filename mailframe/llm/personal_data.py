@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.llm.inputs import pack
+
 # Kinds in the order in which spans with equal starts are listed. Each search starts where a run of
 # characters begins or the last match ended, and runs are never given back, so long runs stay linear.
 PATTERNS = {
@@ -103,10 +105,10 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"))
 
 
-def scan_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``text_key``, ``base`` spans and ``mentions``: all identifiers with the word before them."""
+def scan_texts(docs: DataFrame, key: Column, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``key``, ``base`` spans and ``mentions``: all identifiers with the word before them."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.withColumns({"text_key": _text_key(text), "base": base_spans(text)}).withColumn("others", candidate_spans(text, F.col("base")))
+    found = docs.withColumns({"key": key, "base": base_spans(text)}).withColumn("others", candidate_spans(text, F.col("base")))
 
     def mention(span: Column) -> Column:
         before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT_CHARS)))
@@ -128,14 +130,14 @@ def _word_counts(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFra
 
 
 def discover(docs: DataFrame, scanned: DataFrame, text_col: str = "text") -> DataFrame:
-    """(text_key, span) of identifiers that confident patterns reveal.
+    """(key, span) of identifiers that confident patterns reveal.
 
     A pattern needs ``MIN_KNOWN`` different known identifiers behind it.  Its
     confidence is the share of its uses that an identifier follows, times the
     share of those identifiers that are known or revealed; words of running
     text are rarely followed by one and never qualify.
     """
-    mentions = scanned.where(F.size("mentions") > 0).select("text_key", F.explode("mentions").alias("m")).select("text_key", "m.span", "m.pattern", "m.value").where("pattern <> ''").checkpoint()
+    mentions = scanned.where(F.size("mentions") > 0).select("key", F.explode("mentions").alias("m")).select("key", "m.span", "m.pattern", "m.value").where("pattern <> ''").checkpoint()
     graph = mentions.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.min(F.col("span.kind")).alias("kind")).checkpoint()
     base = KINDS.index("id")
     known = graph.where(F.col("kind") < base).select("value").distinct()
@@ -159,7 +161,7 @@ def discover(docs: DataFrame, scanned: DataFrame, text_col: str = "text") -> Dat
         seen = count
         known = graph.where(F.col("kind") < base).select("value").union(revealed).distinct()
         support = graph.join(known, "value").groupBy("pattern").agg(F.count("*").alias("known")).where(F.col("known") >= MIN_KNOWN)
-    return mentions.where(F.col("span.kind") == base).join(revealed, "value", "left_semi").select("text_key", "span").distinct()
+    return mentions.where(F.col("span.kind") == base).join(revealed, "value", "left_semi").select("key", "span").distinct()
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,10 +171,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     their spans.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    scanned = scan_texts(texts).drop("text").checkpoint()
-    extra = discover(texts, scanned).groupBy("text_key").agg(F.collect_list("span").alias("extra"))
+    # Each row gets a key of its own, so that copies of one text never meet in one task.
+    scanned = scan_texts(texts, F.monotonically_increasing_id()).drop("text").checkpoint()
+    extra = discover(texts, scanned).groupBy("key").agg(F.collect_list("span").alias("extra"))
     none = F.array().cast(f"array<{SPAN}>")
-    return scanned.join(extra, "text_key", "left").select("doc_id", "base", F.array_sort(F.concat("base", F.coalesce("extra", none))).alias("spans"))
+    return scanned.join(extra, "key", "left").select("doc_id", "base", F.array_sort(F.concat("base", F.coalesce("extra", none))).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -181,10 +184,10 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Null texts stay null; all rows and columns stay.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    scanned = scan_texts(texts).drop("text").where(F.size("mentions") > 0).checkpoint()
+    scanned = scan_texts(texts, _text_key(F.coalesce("text", F.lit("")))).drop("text").where(F.size("mentions") > 0).checkpoint()
     extra = discover(texts, scanned).withColumnRenamed("span", "s")
-    spans = scanned.select("text_key", F.explode("base").alias("s")).unionByName(extra).groupBy("text_key").agg(F.array_sort(F.collect_set("s")).alias("pii_spans"))
-    text = F.col(text_col)
+    spans = scanned.select("key", F.explode("base").alias("s")).unionByName(extra).groupBy("key").agg(F.array_sort(F.collect_set("s")).alias("spans"))
+    text = F.col("row").getField(text_col)
 
     def merge(kept: Column, span: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
@@ -192,14 +195,13 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return F.when((F.size(kept) == 0) | (F.try_element_at(kept, F.lit(-1))["end"] <= span["start"]), F.array_append(kept, span)).otherwise(F.array_append(F.slice(kept, 1, F.size(kept) - 1), longer))
 
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    clear = F.aggregate("pii_spans", F.array().cast(f"array<{SPAN}>"), merge)
 
     def piece(span: Column, place: Column) -> Column:
-        last = F.when(place > 0, F.get(F.col("pii_clear"), place - 1)["end"]).otherwise(0)
+        last = F.when(place > 0, F.get(F.col("clear"), place - 1)["end"]).otherwise(0)
         return F.concat(F.substring(text, last + 1, span["start"] - last), F.element_at(names, span["kind"] + 1))
 
-    tail = F.substring(text, F.element_at("pii_clear", -1)["end"] + 1, F.length(text))
-    masked = F.concat(F.array_join(F.transform("pii_clear", piece), ""), tail)
-    keyed = docs.withColumn("pii_key", _text_key(F.coalesce(text, F.lit(""))))
-    joined = keyed.join(spans.withColumnRenamed("text_key", "pii_key"), "pii_key", "left").withColumn("pii_clear", clear)
-    return joined.withColumn(text_col, F.when(F.size("pii_clear") > 0, masked).otherwise(text)).select(*docs.columns)
+    tail = F.substring(text, F.element_at("clear", -1)["end"] + 1, F.length(text))
+    masked = F.concat(F.array_join(F.transform("clear", piece), ""), tail)
+    keyed = pack(docs, _text_key(F.coalesce(text_col, F.lit(""))).alias("key"))
+    joined = keyed.join(spans, "key", "left").withColumn("clear", F.aggregate("spans", F.array().cast(f"array<{SPAN}>"), merge))
+    return joined.select(F.col("row").withField(f"`{text_col}`", F.when(F.size("clear") > 0, masked).otherwise(text)).alias("row")).select("row.*")

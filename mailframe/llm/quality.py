@@ -40,7 +40,7 @@ def ngram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def log_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
     """Log of the target model over the raw model, per bucket; counted over all documents."""
     taught = F.broadcast(good_ids.select("doc_id").distinct().withColumn("good", F.lit(True)))
-    marked = docs.join(taught, "doc_id", "left").select(F.col("text").cast("binary").alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
+    marked = docs.select("doc_id", "text").join(taught, "doc_id", "left").select(F.col("text").cast("binary").alias("text"), F.coalesce("good", F.lit(False)).alias("good"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((2, BUCKETS), dtype=np.int64)

@@ -211,7 +211,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Recurre
 
 
 def score_toxicity(docs: DataFrame, scorer: RecurrentScorer | None, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``, the probability that a text is toxic.
+    """``docs`` with ``toxicity``, the probability that a text is toxic; a column of that name is replaced.
 
     Null and empty texts are scored as a window of blanks.  Without a trained
     scorer every text gets 0.
