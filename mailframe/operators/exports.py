@@ -71,16 +71,22 @@ def folder_since(raw: DataFrame, since: Column, folder: str = "INBOX") -> DataFr
     return kept.select("user_email", "id", received.alias("received_at")).dropDuplicates(["user_email", "id"])
 
 
+def newest_messages(raw: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest distinct messages per mailbox, with their ``rank``.
+
+    Copies of a message share its date, and so its dense rank.  Spark applies
+    a limit on ranks before the shuffle, so payloads of older mail stay put.
+    """
+    order = Window.partitionBy("user_email").orderBy(F.col("internalDate").desc(), F.col("id"))
+    ranked = raw.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= n)
+    return distinct_messages(ranked)
+
+
 def inbox_recent_list(raw: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest messages per mailbox, not spam or trash, shaped for the inbox list."""
     labels = F.col("labelIds")
     hidden = F.coalesce(F.array_contains(labels, "SPAM") | F.array_contains(labels, "TRASH"), F.lit(False))
-    order = Window.partitionBy("user_email").orderBy(F.col("internalDate").desc(), F.col("id"))
-    newest = (
-        distinct_messages(raw.where(~hidden))
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= n)
-    )
+    newest = newest_messages(raw.where(~hidden), n)
     headers = F.col("payload.headers")
     body = first_part_body(F.col("payload")).getField("body")
     return newest.select(
@@ -113,11 +119,9 @@ def export_selection(raw: DataFrame, ledger: DataFrame, as_of: Column, cap: int
     known = ledger.select("user_email").distinct().withColumn("_known", F.lit(True))
     received = F.timestamp_millis(F.col("internalDate"))
     window_start = as_of - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
-    candidates = distinct_messages(raw).join(known, "user_email", "left").where(
-        (received <= as_of) & (F.col("_known").isNull() | (received > window_start))
-    )
-    order = Window.partitionBy("user_email").orderBy(F.col("internalDate").desc(), F.col("id"))
-    capped = candidates.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= cap).drop("_n", "_known")
+    # The newest of a shorter period are those of the newest that lie in it, so the cap can come first.
+    newest = newest_messages(raw.where(received <= as_of), cap).drop("rank").join(known, "user_email", "left")
+    capped = newest.where(F.col("_known").isNull() | (received > window_start)).drop("_known")
     seen = ledger.select("user_email", F.col("message_id").alias("id"))
     return capped.join(seen, ["user_email", "id"], "left_anti")
 

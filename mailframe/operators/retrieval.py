@@ -39,6 +39,21 @@ def requests_without_hits(requests: DataFrame, hits: DataFrame) -> DataFrame:
     return requests.select("request_id", "user_id", "strategy").join(hits.select("request_id").distinct(), "request_id", "left_anti")
 
 
+def hits_report(requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per strategy: requests, those without hits and their percentage, and the mean number of hits."""
+    found = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = requests.select("request_id", "strategy").join(found, "request_id", "left").groupBy("strategy").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("n").isNull()).alias("without_hits"), F.coalesce(F.sum("n"), F.lit(0)).alias("hits")
+    )
+    return counts.select(
+        "strategy",
+        "requests",
+        "without_hits",
+        (100 * F.col("without_hits") / F.col("requests")).alias("percent_without_hits"),
+        (F.col("hits") / F.col("requests")).alias("mean_hits"),
+    )
+
+
 def chat_intent_retrieval(requests: DataFrame, index: DataFrame, limit: int = INTENT_LIMIT) -> DataFrame:
     """Hits by routed intent, each list cut to ``limit``.
 

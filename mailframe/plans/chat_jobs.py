@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailframe.operators import retrieval, search
 from mailframe.operators.requests import request_normalize as normalize
 from mailframe.plans.common import tables
+from mailframe.session import scratch_path
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -52,8 +53,18 @@ def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
     return search.hybrid_search(*_inputs(spark, root))
 
 
-def chat_retrieval(spark: SparkSession, root: str) -> DataFrame:
-    return retrieval.chat_retrieval(*_inputs(spark, root))
+def chat_retrieval(spark: SparkSession, root: str, unanswered_dir: str | None = None) -> DataFrame:
+    """The hits of every request; requests that found nothing are written to ``unanswered_dir``."""
+    requests, index = _inputs(spark, root)
+    hits = retrieval.chat_retrieval(requests, index).checkpoint()
+    retrieval.requests_without_hits(requests, hits).write.mode("overwrite").parquet(unanswered_dir or scratch_path(spark, "unanswered"))
+    return hits
+
+
+def request_hits_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often each retrieval strategy finds nothing, and how much it finds on average."""
+    requests, index = _inputs(spark, root)
+    return retrieval.hits_report(requests, retrieval.chat_retrieval(requests, index))
 
 
 def chat_intent_retrieval(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.operators import index, layers, quality
-from mailframe.operators.ingest import parse_messages
-from mailframe.operators.late_data import watermark_drops
+from mailframe.operators.ingest import bronze_from_topic, parse_messages
+from mailframe.operators.late_data import drops_per_batch, watermark_drops
 from mailframe.plans.common import as_of_column, bronze, tables
 from mailframe.session import scratch_path
 from mailframe.sources import lake
@@ -88,12 +88,12 @@ def index_lookup(spark: SparkSession, root: str) -> DataFrame:
     return index.index_lookup(t.mail_index, ids)
 
 
-def watermark_late_data(spark: SparkSession, root: str, delay: str = "5 seconds") -> DataFrame:
-    t = tables(spark, root)
-    from mailframe.operators.ingest import bronze_from_topic
-
-    b = bronze_from_topic(t.mail_stream, processed_at=as_of_column(), keep=("kafka_timestamp",))
-    return watermark_drops(b, delay)
+def watermark_late_data(spark: SparkSession, root: str, delay: str = "5 seconds", counts_dir: str | None = None) -> DataFrame:
+    """Bronze rows that arrive too late for silver; their number per batch is written to ``counts_dir``."""
+    b = bronze_from_topic(tables(spark, root).mail_stream, processed_at=as_of_column(), keep=("kafka_timestamp",))
+    dropped = watermark_drops(b, delay).checkpoint()
+    drops_per_batch(dropped).write.mode("overwrite").parquet(counts_dir or scratch_path(spark, "late-counts"))
+    return dropped
 
 
 def vector_export_import(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:

@@ -106,6 +106,30 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("selected_at", T.TimestampType()),
         ]
     ),
+    "calendar_changes": T.StructType(
+        [
+            T.StructField("change_id", T.LongType()),
+            T.StructField("event_id", T.StringType()),
+            T.StructField("user_email", T.StringType()),
+            T.StructField("title", T.StringType()),
+            T.StructField("starts_at", T.TimestampType()),
+            T.StructField("ends_at", T.TimestampType()),
+            T.StructField("location", T.StringType()),
+            T.StructField("attendees", T.ArrayType(T.StringType())),
+            T.StructField("status", T.StringType()),
+            T.StructField("changed_at", T.TimestampType()),
+        ]
+    ),
+    "thread_messages": T.StructType(
+        [
+            T.StructField("message_id", T.StringType()),
+            T.StructField("thread_id", T.StringType()),
+            T.StructField("user_email", T.StringType()),
+            T.StructField("sent_at", T.TimestampType()),
+            T.StructField("sender", T.StringType()),
+            T.StructField("labels", T.ArrayType(T.StringType())),
+        ]
+    ),
 }
 
 
