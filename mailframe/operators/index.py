@@ -62,6 +62,29 @@ def index_lookup(index: DataFrame, ids: DataFrame) -> DataFrame:
     return index.join(wanted, "email_id", "left_semi").select("email_id", "user_id", "date", "sender", "subject", "is_important")
 
 
+def repair_index(index: DataFrame, bronze: DataFrame, mailboxes: DataFrame) -> DataFrame:
+    """``index`` with missing owners and broken sender domains filled in, and ``repaired`` where that changed a row.
+
+    Mail without an owner gets that of the mailbox it was delivered to, as
+    bronze tells, or else of the receiver's mailbox.  The domain is what
+    follows the sender's first ``@``; without one the stored domain stays.
+    Only rows without an owner are joined, so most vectors are never shuffled.
+    """
+    owners = mailbox_owners(mailboxes)
+    ownerless = index.where(F.col("user_id").isNull())
+    delivered = bronze.where(F.col("id").isNotNull()).select(F.col("id").alias("email_id"), F.lower("user_email").alias("_key"))
+    by_delivery = delivered.join(owners, "_key").groupBy("email_id").agg(F.min("user_id").alias("_delivered_to"))
+    by_receiver = owners.select("_key", F.col("user_id").alias("_received_by"))
+    found = ownerless.withColumn("_key", F.lower(F.trim("receiver"))).join(by_delivery, "email_id", "left").join(by_receiver, "_key", "left")
+    owned = index.where(F.col("user_id").isNotNull()).withColumn("_owner", F.col("user_id"))
+    rows = owned.unionByName(found.withColumn("_owner", F.coalesce("_delivered_to", "_received_by")).select(*index.columns, "_owner"))
+    domain = F.lower(F.trim(F.regexp_extract("sender", "@([^>]*)", 1)))
+    rows = rows.withColumn("_domain", F.when(domain != "", domain).otherwise(F.col("sender_domain")))
+    changed = ~(F.col("_owner").eqNullSafe(F.col("user_id")) & F.col("_domain").eqNullSafe(F.col("sender_domain")))
+    new = {"user_id": "_owner", "sender_domain": "_domain"}
+    return rows.select(*(F.col(new.get(c, c)).alias(c) for c in index.columns), changed.alias("repaired"))
+
+
 def new_index_rows(bronze: DataFrame, mailboxes: DataFrame, index: DataFrame) -> DataFrame:
     """Bronze mail not yet indexed, with its owner's user id, shaped as index rows (no vectors yet)."""
     usable = bronze.where(F.col("id").isNotNull() & (F.col("id") != ""))

@@ -88,6 +88,20 @@ def index_lookup(spark: SparkSession, root: str) -> DataFrame:
     return index.index_lookup(t.mail_index, ids)
 
 
+def index_repair(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
+    """Repair the index stored in ``index_dir`` and replace it; without a folder, the exported index is repaired into a new one.
+
+    The repaired index is first written beside the old one, so a stop while it is replaced loses no vector.
+    """
+    t = tables(spark, root)
+    stored = spark.read.parquet(index_dir) if index_dir else t.mail_index
+    staged = scratch_path(spark, "index-repair")
+    index.repair_index(stored, bronze(spark, root), t.mailboxes).write.mode("overwrite").parquet(staged)
+    repaired = spark.read.parquet(staged)
+    repaired.drop("repaired").write.mode("overwrite").parquet(index_dir or scratch_path(spark, "index"))
+    return repaired.select("email_id", "user_id", "sender_domain", "repaired")
+
+
 def watermark_late_data(spark: SparkSession, root: str, delay: str = "5 seconds", counts_dir: str | None = None) -> DataFrame:
     """Bronze rows that arrive too late for silver; their number per batch is written to ``counts_dir``."""
     b = bronze_from_topic(tables(spark, root).mail_stream, processed_at=as_of_column(), keep=("kafka_timestamp",))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,23 +155,13 @@ def index_refresh(spark: SparkSession, root: str, model: Embedder | None = None,
     """Append bronze mail not yet indexed to the index folder, with vectors from ``model``."""
     from mailframe.operators.index import new_index_rows
     from mailframe.session import scratch_path
+    from mailframe.sources.lake import read_written
 
     t = tables(spark, root)
     index_dir = index_dir or scratch_path(spark, "index-appended")
-    existing = t.mail_index.select("email_id")
-    try:
-        existing = existing.unionByName(spark.read.parquet(index_dir).select("email_id"))
-    except AnalysisException as error:
-        # The first run finds no folder, or one without a file yet.
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-    rows = new_index_rows(bronze_from_topic(t.mail_stream, processed_at=as_of_column()), t.mailboxes, existing.withColumn("user_id", F.lit(None)))
-    embedded = rows.select(
-        "*",
-        models.embed_column(F.when(F.col("subject") == "", " ").otherwise(F.col("subject")), model).alias("subject_embedding"),
-        models.embed_column(F.when(F.col("body") == "", " ").otherwise(F.col("body")), model).alias("body_embedding"),
-    )
-    embedded.write.mode("append").parquet(index_dir)
+    existing = t.mail_index.select("email_id").unionByName(read_written(spark, index_dir, "email_id string"))
+    rows = new_index_rows(bronze_from_topic(t.mail_stream, processed_at=as_of_column()), t.mailboxes, existing)
+    models.embed_mail(rows, model).write.mode("append").parquet(index_dir)
     return spark.read.parquet(index_dir)
 
 

@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 BRONZE_PARTITIONS = ["user_email", "date"]
 
+# New mail is written with the first codec, compacted mail with the second. The codec is part of a file's
+# name, so streams over bronze can tell new files from rewritten ones.
+NEW_MAIL_CODEC, COMPACTED_CODEC = "snappy", "zstd"
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that earlier runs may have written; no rows if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
 def write_bronze(bronze: DataFrame, path: str, mode: str = "append") -> None:
     """Write bronze partitioned by mailbox and day; rows are clustered by partition first."""
-    bronze.repartition(*[F.col(c) for c in BRONZE_PARTITIONS]).write.mode(mode).partitionBy(*BRONZE_PARTITIONS).parquet(path)
+    bronze.repartition(*[F.col(c) for c in BRONZE_PARTITIONS]).write.mode(mode).option("compression", NEW_MAIL_CODEC).partitionBy(*BRONZE_PARTITIONS).parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str, user_email: str | None = None) -> DataFrame:
