@@ -22,6 +22,9 @@ PERIODS = ["today", "yesterday", "last_week"]
 TOP_K = 5
 HYBRID_MIN_SCORE = 0.1
 
+# A user's mail meets the user's requests in so many parts, so that one large mailbox spreads over many tasks.
+MAILBOX_PARTS = 16
+
 
 def _mail(index: DataFrame) -> DataFrame:
     return index.where(F.col("user_id").isNotNull())
@@ -39,6 +42,28 @@ def _ranked(pairs: DataFrame, order: list[Column], limit: int | None = None) ->
     return out
 
 
+def _ranked_by_day(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` ranked newest first within each group, mail without a date last.
+
+    Mail is sorted within its day and placed behind the mail of all newer
+    days, so no task sorts a whole group.
+    """
+    day = F.coalesce(F.unix_date(F.to_date("date")), F.lit(-(1 << 31)))
+    dated = rows.withColumn("_day", day)
+    newer_days = Window.partitionBy(group).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(group, "_day").agg(F.count("*").alias("_n"))
+    newer = days.select(group, "_day", F.coalesce(F.sum("_n").over(newer_days), F.lit(0)).alias("_newer"))
+    place = F.row_number().over(Window.partitionBy(group, "_day").orderBy(*_newest_first()))
+    placed = dated.withColumn("_place", place).join(newer, [group, "_day"])
+    return placed.withColumn("rank", (F.col("_newer") + F.col("_place")).cast("int")).drop("_day", "_place", "_newer")
+
+
+def _in_parts(requests: DataFrame, mail: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``part``: each mail in one of the parts, each request in all of them."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(MAILBOX_PARTS - 1)))
+    return requests.withColumn("part", parts), mail.withColumn("part", F.pmod(F.hash("email_id"), F.lit(MAILBOX_PARTS)))
+
+
 def _hits(df: DataFrame) -> DataFrame:
     return df.select(*HIT_COLUMNS)
 
@@ -63,12 +88,13 @@ def _criteria_match(req_prefix: str = "r.", mail_prefix: str = "m.") -> Column:
 
 def criteria_search(requests: DataFrame, index: DataFrame, strategies=("FILTER_FIRST", "HYBRID")) -> DataFrame:
     """All of the user's mail matching every given criterion, newest first, no limit; similarity 0."""
-    r = requests.where(F.col("strategy").isin(*strategies)).alias("r")
-    m = _mail(index).select("email_id", "user_id", "sender", "sender_domain", "date", "is_important", "subject").alias("m")
-    pairs = r.join(m, (F.col("r.user_id") == F.col("m.user_id")) & _criteria_match()).select(
+    asked = requests.where(F.col("strategy").isin(*strategies)).select("request_id", "user_id", "sender", "sender_domain", "from_date", "to_date", "is_important")
+    r, m = _in_parts(asked, _mail(index).select("email_id", "user_id", "sender", "sender_domain", "date", "is_important", "subject"))
+    same_user = (F.col("r.user_id") == F.col("m.user_id")) & (F.col("r.part") == F.col("m.part"))
+    pairs = r.alias("r").join(m.alias("m"), same_user & _criteria_match()).select(
         "r.request_id", "m.email_id", "m.sender", "m.subject", "m.date", F.lit(0.0).alias("similarity")
     )
-    return _hits(_ranked(pairs, _newest_first()))
+    return _hits(_ranked_by_day(pairs, "request_id"))
 
 
 def _period_bounds(requests: DataFrame) -> DataFrame:
@@ -118,9 +144,11 @@ def _per_user_newest(index: DataFrame, n: int | None, where: Column | None = Non
     mail = _mail(index)
     if where is not None:
         mail = mail.where(where)
+    mail = mail.select("email_id", "user_id", "sender", "subject", "date")
+    if n is None:
+        return _ranked_by_day(mail, "user_id")
     w = Window.partitionBy("user_id").orderBy(*_newest_first())
-    ranked = mail.select("email_id", "user_id", "sender", "subject", "date", F.row_number().over(w).cast("int").alias("rank"))
-    return ranked if n is None else ranked.where(F.col("rank") <= n)
+    return mail.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 
 
 def important_search(requests: DataFrame, index: DataFrame, limit: int | None = None) -> DataFrame:
@@ -130,8 +158,8 @@ def important_search(requests: DataFrame, index: DataFrame, limit: int | None =
     and then joined to the requests.
     """
     ranked = _per_user_newest(index, limit, F.coalesce(F.col("is_important"), F.lit(False)))
-    r = requests.where(F.col("intent") == "IMPORTANT").select("request_id", "user_id")
-    return _hits(r.join(ranked, "user_id").withColumn("similarity", F.lit(1.0)))
+    r, ranked = _in_parts(requests.where(F.col("intent") == "IMPORTANT").select("request_id", "user_id"), ranked)
+    return _hits(r.join(ranked, ["user_id", "part"]).withColumn("similarity", F.lit(1.0)))
 
 
 def recent_messages(requests: DataFrame, index: DataFrame, n: int = 20) -> DataFrame:
