@@ -5,7 +5,7 @@ numbers.  These seed a bootstrapped search for identifiers that no pattern
 describes: the word in front of a known identifier becomes a lexical pattern,
 patterns are scored by how often an identifier follows them and how many of
 those are known, confident patterns make the identifiers behind them known,
-and those can confirm further patterns in the next pass.
+and those can confirm further patterns, until nothing new is found.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT_CHARS = 40
 MIN_KNOWN = 5
 MIN_CONFIDENCE = 0.5
-PASSES = 3
 # Patterns that are broadcast to count their words in the texts; more are counted by a shuffle.
 BROADCAST_PATTERNS = 100_000
 
@@ -135,32 +134,30 @@ def discover(docs: DataFrame, scanned: DataFrame, text_col: str = "text") -> Dat
     A pattern needs ``MIN_KNOWN`` different known identifiers behind it.  Its
     confidence is the share of its uses that an identifier follows, times the
     share of those identifiers that are known or revealed; words of running
-    text are rarely followed by one and never qualify.
+    text are rarely followed by one and never qualify.  What is revealed can
+    only raise the confidence of other patterns, so the passes go on until
+    one reveals nothing new.
     """
     mentions = scanned.where(F.size("mentions") > 0).select("key", F.explode("mentions").alias("m")).select("key", "m.span", "m.pattern", "m.value").where("pattern <> ''").checkpoint()
     graph = mentions.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.min(F.col("span.kind")).alias("kind")).checkpoint()
     base = KINDS.index("id")
-    known = graph.where(F.col("kind") < base).select("value").distinct()
-    support = graph.join(known, "value").groupBy("pattern").agg(F.count("*").alias("known")).where(F.col("known") >= MIN_KNOWN)
-    uses = None
+    totals = graph.groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("values"), F.max("kind").alias("last_kind"))
+    # Only patterns with enough identifiers, some of them of no fixed kind, can ever reveal anything.
+    able = totals.where((F.col("values") >= MIN_KNOWN) & (F.col("last_kind") == base)).drop("last_kind").checkpoint()
+    followed = F.col("followed") / F.col("uses")
+    usable = able.join(_word_counts(docs, able.select("pattern"), text_col), "pattern").where(followed >= MIN_CONFIDENCE).select("pattern", "values", followed.alias("share")).checkpoint()
+    links = graph.join(usable, "pattern", "left_semi").select("pattern", "value", "kind").checkpoint()
+    fixed = graph.where(F.col("kind") < base).select("value").distinct()
     revealed = graph.select("value").limit(0)
-    seen = -1
-    for _ in range(PASSES):
-        # Only patterns that lead to something unknown can reveal anything.
-        open_patterns = graph.join(known, "value", "left_anti").select("pattern").distinct()
-        worth = support.join(open_patterns, "pattern", "left_semi").select("pattern").checkpoint()
-        if worth.isEmpty():
-            break
-        uses = _word_counts(docs, worth, text_col)
-        totals = graph.join(worth, "pattern", "left_semi").groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("values"))
-        confident = totals.join(support, "pattern").join(uses, "pattern").where(F.col("followed") / F.col("uses") * (0.5 + 0.5 * F.col("known") / F.col("values")) >= MIN_CONFIDENCE)
-        revealed = graph.join(confident.select("pattern"), "pattern", "left_semi").where(F.col("kind") == base).select("value").distinct().checkpoint()
+    seen = 0
+    while True:
+        support = links.join(fixed.union(revealed).distinct(), "value").groupBy("pattern").agg(F.count("*").alias("known")).where(F.col("known") >= MIN_KNOWN)
+        confident = usable.join(support, "pattern").where(F.col("share") * (0.5 + 0.5 * F.col("known") / F.col("values")) >= MIN_CONFIDENCE)
+        revealed = links.where(F.col("kind") == base).join(confident, "pattern", "left_semi").select("value").distinct().checkpoint()
         count = revealed.count()
         if count == seen:
             break
         seen = count
-        known = graph.where(F.col("kind") < base).select("value").union(revealed).distinct()
-        support = graph.join(known, "value").groupBy("pattern").agg(F.count("*").alias("known")).where(F.col("known") >= MIN_KNOWN)
     return mentions.where(F.col("span.kind") == base).join(revealed, "value", "left_semi").select("key", "span").distinct()
 
 
