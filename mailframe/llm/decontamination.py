@@ -2,13 +2,18 @@
 
 A passage of m characters that occurs in a text with at most k edits shares at
 least m + 1 - q(k + 1) of its q-grams with it, all within a band of k + 1
-diagonals (text position minus passage position).  Shared q-grams are counted
-in overlapping bands; only bands that reach the bound are aligned, and the
-alignment is confined to the band.
+diagonals (text position minus item position).  Shared q-grams are counted in
+overlapping bands, in a window that slides over the text, so a passage may
+start anywhere in an item.  Where a window reaches the bound, the item is
+aligned with the text around it.
+
+An item counts as found if ``PASSAGE_CHARS`` of its letters, or all of a
+shorter one, occur with at most one edit per ``LETTERS_PER_EDIT`` letters.
+Up to ``SPREAD_EDITS`` are found wherever they lie; more are found if they lie
+together, as in an exchanged word, and leave enough q-grams whole.
 
 Texts are compared without case, punctuation and repeated blanks, as UTF-8
-bytes.  Long benchmark items are cut into overlapping passages, so an excerpt
-of an item is found as well.
+bytes.
 """
 
 from __future__ import annotations
@@ -24,8 +29,12 @@ from pyspark.sql import functions as F
 from mailframe.llm.inputs import text_passes
 
 Q = 12
-PASSAGE_CHARS = 128
-EDIT_RATE = 0.05
+PASSAGE_CHARS = 64
+LETTERS_PER_EDIT = 10
+# Share of a passage's letters that may be edited at any places.
+SPREAD_EDITS = 0.05
+# The reported place is the stretch with the most letters after this deduction for each edit.
+EDIT_COST = 5
 BAND = 16
 FILTER_BITS = 21
 # Benchmark text that one scan of the documents holds in memory; a larger benchmark is scanned in blocks.
@@ -54,31 +63,53 @@ def _slot(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - FILTER_BITS)
 
 
-def cut(item: bytes) -> list[bytes]:
-    """Overlapping passages of a normalized item; the last one ends with it."""
-    if len(item) <= PASSAGE_CHARS:
-        return [item]
-    starts = [*range(0, len(item) - PASSAGE_CHARS, PASSAGE_CHARS // 2), len(item) - PASSAGE_CHARS]
-    return [item[s : s + PASSAGE_CHARS] for s in starts]
-
+def align(item: bytes, text: bytes, lead: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edits that each letter of ``item`` needs, and the position in ``text`` before each letter and at the end.
 
-def align(passage: bytes, text: bytes, lead: int, width: int) -> tuple[int, int]:
-    """(fewest edits, end in ``text``) of ``passage`` within ``text``, on the ``width`` diagonals from ``-lead``."""
+    The alignment is the best one on the diagonals from ``-lead`` to
+    ``4 * BAND - lead``; it may begin and end anywhere on them.
+    """
+    width = 4 * BAND + 1
     steps = np.arange(width)
-    letters = np.full(len(passage) + width, -1, dtype=np.int16)
-    letters[lead : lead + min(len(text), len(letters) - lead)] = np.frombuffer(text, dtype=np.uint8)[: len(letters) - lead]
-    # Before the text's first letter nothing can be matched; a match may start anywhere from there on.
-    row = np.where(steps >= lead, 0, len(passage) + width)
-    for k, letter in enumerate(passage):
-        moved = np.minimum(row + (letters[k : k + width] != letter), np.append(row[1:], len(passage) + width) + 1)
-        row = np.minimum.accumulate(moved - steps) + steps
-    best = int(row.argmin())
-    return int(row[best]), min(len(text), len(passage) + best - lead)
+    letters = np.full(len(item) + width, -1, dtype=np.int16)
+    # ``lead`` is negative if the diagonals begin behind the text's start.
+    own = np.frombuffer(text, dtype=np.uint8)[max(0, -lead) :][: max(0, len(letters) - max(0, lead))]
+    letters[max(0, lead) : max(0, lead) + len(own)] = own
+    rows = np.zeros((len(item) + 1, width), dtype=np.int32)
+    for k, letter in enumerate(item):
+        moved = rows[k] + (letters[k : k + width] != letter)
+        moved[:-1] = np.minimum(moved[:-1], rows[k, 1:] + 1)
+        rows[k + 1] = np.minimum.accumulate(moved - steps) + steps
+    costs, places = np.zeros(len(item), dtype=np.int64), np.zeros(len(item) + 1, dtype=np.int64)
+    table, letters, at = rows.tolist(), letters.tolist(), int(rows[-1].argmin())
+    places[-1] = len(item) + at - lead
+    for k in range(len(item) - 1, -1, -1):
+        before, after, end = table[k], table[k + 1], at
+        while after[at] != before[at] + (letters[k + at] != item[k]):
+            if at + 1 < width and after[at] == before[at + 1] + 1:
+                at += 1
+                break
+            at -= 1
+        costs[k], places[k] = after[end] - before[at], k + at - lead
+    return costs, places
+
+
+def shared_stretch(costs: np.ndarray, needed: int) -> tuple[int, int, int] | None:
+    """(edits, first letter, end) of the best stretch, or None if no ``needed`` letters in a row keep within the edits allowed."""
+    edits, letters = np.concatenate([[0], np.cumsum(costs)]), np.arange(len(costs) + 1)
+    excess = edits * LETTERS_PER_EDIT - letters
+    highest = np.maximum.accumulate(excess)
+    if (letters - np.searchsorted(highest, excess)).max() < needed:
+        return None
+    score = letters - EDIT_COST * edits
+    end = int((score - np.minimum.accumulate(score)).argmax())
+    first = end - int(score[: end + 1][::-1].argmin())
+    return int(edits[end] - edits[first]), first, end
 
 
 @dataclass
-class Passages:
-    """Benchmark passages with their sorted q-grams."""
+class Items:
+    """Benchmark items with their sorted q-grams."""
 
     item_ids: list[int]
     texts: list[bytes]
@@ -86,20 +117,23 @@ class Passages:
     def __post_init__(self) -> None:
         own = [grams(t) for t in self.texts]
         codes = np.concatenate(own) if own else np.empty(0, dtype="<u8")
-        passage = np.repeat(np.arange(len(own)), [len(g) for g in own])
+        item = np.repeat(np.arange(len(own)), [len(g) for g in own])
         position = np.concatenate([np.arange(len(g)) for g in own]) if own else np.empty(0, dtype=np.int64)
         order = np.argsort(codes, kind="stable")
-        self.passage, self.position = passage[order], position[order]
+        self.item, self.position = item[order], position[order]
         self.codes, self.first, self.count = np.unique(codes[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[_slot(self.codes)] = True
         sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
-        # The edit budget, lowered for short passages so that the bound stays above zero.
-        self.edits = np.maximum(np.minimum((sizes * EDIT_RATE).astype(np.int64), np.minimum(BAND, sizes // Q - 2)), 0)
-        self.bound = np.maximum(sizes + 1 - Q * (self.edits + 1), 1)
-
-    def regions(self, text: bytes) -> list[tuple[int, int, int, int]]:
-        """(passage, first diagonal, first and last shared position in ``text``) of bands that reach the bound."""
+        self.longest = int(sizes.max(initial=0))
+        self.needed = np.minimum(sizes, PASSAGE_CHARS)
+        # Edits at any places, fewer in short items so that the bound stays above zero.
+        edits = np.maximum(np.minimum((self.needed * SPREAD_EDITS).astype(np.int64), self.needed // Q - 2), 0)
+        self.bound = np.maximum(self.needed + 1 - Q * (edits + 1), 1)
+        self.reach = self.needed + edits - Q
+
+    def regions(self, text: bytes, starts: np.ndarray) -> pd.DataFrame:
+        """Bands with a window that reaches the bound: item, document, diagonal, first and last shared position in the item; the fullest first."""
         codes = grams(text)
         at = np.flatnonzero(self.filter[_slot(codes)])
         key = np.searchsorted(self.codes, codes[at])
@@ -108,37 +142,42 @@ class Passages:
         at, key = at[same], key[same]
         count = self.count[key]
         entry = np.repeat(self.first[key] - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-        at, passage = np.repeat(at, count), self.passage[entry]
-        band = (at - self.position[entry] + PASSAGE_CHARS) // BAND
+        at, item, position = np.repeat(at, count), self.item[entry], self.position[entry]
+        band = (at - position + self.longest) // BAND
         # Each diagonal lies in two bands of double width.
-        group = (np.concatenate([passage, passage]) << 40) | np.concatenate([band + 1, band])
-        at = np.concatenate([at, at])
-        groups, inverse, shared = np.unique(group, return_inverse=True, return_counts=True)
-        good = shared >= self.bound[groups >> 40]
-        if not good.any():
-            return []
-        rows = good[inverse]
-        spans = pd.Series(at[rows]).groupby(inverse[rows]).agg(["min", "max"])
-        kept = groups[spans.index.to_numpy()]
-        diagonals = ((kept & ((1 << 40) - 1)) - 1) * BAND - PASSAGE_CHARS
-        return list(zip((kept >> 40).tolist(), diagonals.tolist(), spans["min"].tolist(), spans["max"].tolist()))
+        group = (np.concatenate([item, item]) << 40) | np.concatenate([band + 1, band])
+        at, position = np.concatenate([at, at]), np.concatenate([position, position])
+        order = np.lexsort((at, group))
+        group, at, position = group[order], at[order], position[order]
+        item = group >> 40
+        last = np.arange(len(group)) + self.bound[item] - 1
+        inside = np.minimum(last, len(group) - 1)
+        good = np.flatnonzero((last < len(group)) & (group[inside] == group) & (at[inside] - at <= self.reach[item]))
+        found = pd.DataFrame({"group": group[good], "doc": np.searchsorted(starts, at[good], "right") - 1, "first": position[good], "last": position[inside[good]]})
+        found = found.groupby(["group", "doc"]).agg(n=("first", "size"), first=("first", "min"), last=("last", "max")).reset_index()
+        group = found["group"].to_numpy()
+        found["item"] = group >> 40
+        found["diagonal"] = ((group & ((1 << 40) - 1)) - 1) * BAND - self.longest - starts[found["doc"].to_numpy()]
+        return found.sort_values(["n", "group"], ascending=[False, True])[["item", "doc", "diagonal", "first", "last"]]
 
     def matches(self, texts: list[bytes]) -> list[list[dict]]:
-        """For each text the benchmark items found in it, each once, at its best place."""
+        """For each text the benchmark items found in it, each once, where it shares most."""
         found: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
         plain = [normalize(t) for t in texts]
         starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in plain])])
-        for k, diagonal, first, last in self.regions(b"\0".join(plain)):
-            passage, budget = self.texts[k], int(self.edits[k])
-            for doc in range(np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, last, "right")):
-                offset = int(diagonal - starts[doc])
-                begin = max(0, offset - budget)
-                part = plain[doc][begin : max(0, offset + 2 * BAND + len(passage) + budget)]
-                where = part.find(passage)
-                edits, end = (0, where + len(passage)) if where >= 0 else align(passage, part, budget + max(0, budget - offset), 2 * BAND + 3 * budget + 1)
-                own = (edits, max(0, begin + end - len(passage)), begin + end)
-                if edits <= budget and own < found[doc].get(self.item_ids[k], (budget + 1,)):
-                    found[doc][self.item_ids[k]] = own
+        for k, doc, diagonal, first, last in self.regions(b"\0".join(plain), starts).itertuples(index=False):
+            if self.item_ids[k] in found[doc]:
+                continue
+            item, text = self.texts[k], plain[doc]
+            whole = text.find(item, max(0, diagonal), max(0, diagonal + 2 * BAND + len(item)))
+            if whole >= 0:
+                found[doc][self.item_ids[k]] = (0, whole, whole + len(item))
+                continue
+            low, high = max(0, min(first, last) - PASSAGE_CHARS), max(first, last) + Q + PASSAGE_CHARS
+            costs, places = align(item[low:high], text, BAND - diagonal - low)
+            if stretch := shared_stretch(costs, int(self.needed[k])):
+                edits, begin, end = stretch
+                found[doc][self.item_ids[k]] = (edits, max(0, int(places[begin])), min(len(text), int(places[end])))
         return [[{"item_id": i, "start": s, "end": e, "edits": n} for i, (n, s, e) in sorted(own.items())] for own in found]
 
 
@@ -157,17 +196,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     scans: list[Column] = []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id").collect()
-        cuts = [(row["item_id"], passage) for row in own for passage in cut(normalize(bytes(row["text"]))) if len(passage) >= Q]
-        if cuts:
-            scans.append(_scanner(context.broadcast(Passages([i for i, _ in cuts], [p for _, p in cuts])))(F.col(text_col).cast("binary")))
+        plain = [(row["item_id"], text) for row in own if len(text := normalize(bytes(row["text"]))) >= Q]
+        if plain:
+            scans.append(_scanner(context.broadcast(Items([i for i, _ in plain], [t for _, t in plain])))(F.col(text_col).cast("binary")))
     return docs.withColumn("leaks", F.concat(*scans) if scans else F.array().cast(MATCHES))
 
 
 def _scanner(shared):
     @F.pandas_udf(MATCHES)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        passages = shared.value
+        items = shared.value
         for batch in batches:
-            yield pd.Series([own for texts in text_passes(batch) for own in passages.matches(texts)], dtype=object)
+            yield pd.Series([own for texts in text_passes(batch) for own in items.matches(texts)], dtype=object)
 
     return scan
