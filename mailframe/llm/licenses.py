@@ -22,14 +22,55 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Notices and opening sentences of common licenses.
+# Whole texts of short licenses, to their last mandatory word.
+MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of {{8}} to deal in {{4}} without restriction
+including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software
+and to permit persons to whom the software is furnished to do so subject to the following conditions
+the above copyright notice and this permission notice [[including the next paragraph]] shall be included in all copies or substantial portions of the software
+the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of
+merchantability fitness for a particular purpose and noninfringement in no event shall {{12}} be liable for any claim damages or other liability
+whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software
+"""
+BSD = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+[[1]] [[a]] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+[[2]] [[b]] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+in the documentation and or other materials provided with the distribution
+[[3]] [[all advertising materials mentioning features or use of this software must display the following acknowledgement this product includes software developed by {{12}}]]
+[[3]] [[4]] [[c]] [[neither the name of {{12}} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission]]
+[[the name of {{12}} may not be used to endorse or promote products derived from this software without specific prior written permission]]
+this software is provided by {{12}} as is and any express or implied warranties including but not limited to the implied warranties of
+merchantability and fitness for a particular purpose are disclaimed in no event shall {{12}} be liable for any direct indirect incidental special
+exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits
+or business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise
+arising in any way out of the use of this software even if advised of the possibility of such damage
+"""
+ISC = """
+permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is hereby granted
+provided that the above copyright notice and this permission notice appear in all copies
+the software is provided as is and {{12}} disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness
+in no event shall {{12}} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from
+loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software
+"""
+_GNU = "general public license [[as published by the free software foundation]] [[either]] version"
+# Whole texts, and notices that name a license.
 NOTICES = [
+    ("agpl-3", f"under the [[terms of the]] gnu affero {_GNU} 3"),
     ("apache-2", "licensed under the apache license [[version]] 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd", BSD),
+    ("bsd", "licensed under the [[terms of the]] [[2 clause]] [[3 clause]] bsd [[2 clause]] [[3 clause]] license"),
+    ("cc-by", "licensed under [[a]] [[the]] creative commons attribution [[1 0]] [[2 0]] [[2 5]] [[3 0]] [[4 0]] [[generic]] [[unported]] [[international]] license"),
+    ("cc-by", "licensed under [[a]] [[the]] cc by 4 0"),
     ("cc-by-nc", "licensed under [[a]] [[the]] creative commons attribution noncommercial [[{{3}}]] license"),
-    ("gpl-2", "under the [[terms of the]] gnu general public license [[as published by the free software foundation]] [[either]] version 2"),
-    ("gpl-3", "under the [[terms of the]] gnu general public license [[as published by the free software foundation]] [[either]] version 3"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {{8}} to deal in {{4}} without restriction"),
+    ("gpl-2", f"under the [[terms of the]] gnu {_GNU} 2"),
+    ("gpl-3", f"under the [[terms of the]] gnu {_GNU} 3"),
+    ("isc", ISC),
+    ("isc", "licensed under the [[terms of the]] isc license"),
+    ("lgpl-2", f"under the [[terms of the]] gnu library {_GNU} 2"),
+    ("lgpl-2.1", f"under the [[terms of the]] gnu lesser {_GNU} 2 1"),
+    ("lgpl-3", f"under the [[terms of the]] gnu lesser {_GNU} 3"),
+    ("mit", MIT),
     ("mit", "licensed under the [[terms of the]] mit license"),
     ("mpl-2", "subject to the terms of the mozilla public license [[v]] [[version]] 2 0"),
 ]
