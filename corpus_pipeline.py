@@ -16,9 +16,15 @@ from mailframe.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
+    """Drop documents whose language can't be told: null texts and texts without a letter.
+
+    If no document teaches a language, every text with a letter stays.
+    """
     prepare(spark)
-    predicted = language.predict_language(pack(docs, "text"), language.learn_languages(docs))
+    trees = language.learn_languages(docs)
+    if not trees.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    predicted = language.predict_language(pack(docs, "text"), trees)
     return predicted.where(F.col("language.lang_pred") != language.UNDETERMINED).select("row.*")
 
 

@@ -126,6 +126,11 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return ContextTrees({language: (own["code"].to_numpy(), own["n"].to_numpy()) for language, own in found.groupby("lang")})
 
 
+def has_letter(text: Column) -> Column:
+    """True if a text holds a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
     """``docs`` with ``language``: a struct of ``lang_pred`` and ``score``; a column of that name is replaced.
 
@@ -148,5 +153,4 @@ def predict_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not trees.languages:
         return docs.withColumn("language", unknown)
-    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("language", F.when(has_letter, best(F.col(text_col).cast("binary"))).otherwise(unknown))
+    return docs.withColumn("language", F.when(has_letter(F.col(text_col)), best(F.col(text_col).cast("binary"))).otherwise(unknown))

@@ -89,5 +89,12 @@ def test_stages_drop_only_what_they_should(spark, folder):
     assert mixed.where(F.col("key") == "own").count() == mixed.count()
 
 
+def test_texts_stay_if_no_document_has_a_language(spark, folder):
+    docs = spark.read.parquet(f"{folder}/full/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, f"{folder}/full")
+    assert kept.columns == docs.columns
+    assert [r["doc_id"] for r in docs.select("doc_id").exceptAll(kept.select("doc_id")).orderBy("doc_id").collect()] == [100, 101]
+
+
 def test_pipeline_of_an_empty_table_is_empty(spark, folder):
     assert corpus_pipeline.run(spark, f"{folder}/empty").count() == 0
