@@ -22,7 +22,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     A turn is written as ``<|role|>``, for a user followed by the name, then
     the text and ``<|end|>``.  ``mask`` lists the assistant's texts with their
     ends, in code points, the end exclusive.  System turns belong to every
-    rendering and have none of their own.
+    rendering and have none of their own; those that open a conversation stand
+    in front of each of its parts and count in ``n_turns``.
 
     Repeated rows count once.  Turns with equal numbers are ordered by role
     and text; a null turn number counts as 0, a null role as the speaker
@@ -37,7 +38,17 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     )
     speakers = clean.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
     parts = clean.groupBy("conv_id", F.floor(F.col("turn") / TURNS_PER_PART).alias("part")).agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    joined = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
+    # The system turns that a part begins with open the conversation if no other turn comes before them.
+    other = F.array_position(F.transform("turns", lambda t: t["role"] != SYSTEM), True)
+    leads = parts.select("conv_id", "part", other.alias("other"), F.when(other == 0, F.col("turns")).otherwise(F.slice("turns", 1, F.greatest(other - 1, F.lit(0)).cast("int"))).alias("lead"))
+    first = leads.groupBy(F.col("conv_id").alias("opened")).agg(
+        F.min(F.when(F.col("other") > 0, F.col("part"))).alias("first_part"), F.array_sort(F.collect_list(F.when(F.size("lead") > 0, F.struct("part", "lead")))).alias("leads")
+    )
+    openings = first.select("opened", F.filter("leads", lambda o: o["part"] <= F.col("first_part")).alias("openings"))
+    named = speakers.join(openings, F.col("of").eqNullSafe(F.col("opened")))
+    joined = parts.join(named, F.col("conv_id").eqNullSafe(F.col("of")))
+    earlier = F.flatten(F.transform(F.filter("openings", lambda o: o["part"] < F.col("part")), lambda o: o["lead"]))
+    joined = joined.withColumn("turns", F.concat(earlier, F.col("turns")))
     speaker, end = F.col("speaker"), F.lit("<|end|>\n")
 
     def opening(turn: Column) -> Column:
