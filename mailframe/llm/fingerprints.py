@@ -53,17 +53,18 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id, n_chars, edited_sha256, code, edited_code, next_code and
     next_id.  Null texts count as empty.  Rows without a doc_id have no place
-    in the order of ids and are left out.  If the next doc_id repeats, its
-    smallest fingerprint counts.  An empty table gives an empty result.
+    in the order of ids; what depends on the next document is null for them.
+    If the next doc_id repeats, its smallest fingerprint counts.  An empty table gives an empty result.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     own = fingerprint_texts(keyed, ["doc_id", "text_key"]).checkpoint()
-    described = with_edited_text(docs).select("doc_id", "next_id", F.xxhash64("text").alias("text_key"), F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "edited")
-    edited = fingerprint_texts(described, ["doc_id", "text_key", "next_id", "n_chars", "edited_sha256"], "edited").withColumnRenamed("code", "edited_code")
+    described = with_edited_text(docs.where("doc_id IS NOT NULL")).select("doc_id", "next_id", F.xxhash64("text").alias("text_key"), F.sha2("edited", 256).alias("edited_sha256"), "edited")
+    edited = fingerprint_texts(described, ["doc_id", "text_key", "next_id", "edited_sha256"], "edited").withColumnRenamed("code", "edited_code")
     following = own.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("code").alias("next_code"))
-    rows = keyed.groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"))
+    rows = keyed.groupBy("doc_id", "text_key").agg(F.count("*").alias("copies"), F.max(F.length("text")).cast("long").alias("n_chars"))
     joined = rows.join(own, ["doc_id", "text_key"]).join(edited, ["doc_id", "text_key"]).join(following, "next_id", "left")
-    repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    unnamed = rows.where("doc_id IS NULL").join(own.where("doc_id IS NULL").drop("doc_id"), "text_key")
+    repeated = joined.unionByName(unnamed, allowMissingColumns=True).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select("doc_id", "n_chars", "edited_sha256", "code", "edited_code", "next_code", "next_id")
 
 

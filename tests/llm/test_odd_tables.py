@@ -65,13 +65,20 @@ def test_jobs_return_every_document(spark, folder, job):
     assert job(spark, f"{folder}/empty").count() == 0
 
 
-@pytest.mark.parametrize(("job", "rows"), list(zip(OTHERS, [68, None, 1, 2])), ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize(("job", "rows"), list(zip(OTHERS, [69, None, 1, 2])), ids=lambda value: getattr(value, "__name__", ""))
 def test_other_jobs_survive_odd_rows(spark, folder, job, rows):
     found = job(spark, f"{folder}/full").count()
     assert found >= 69 if rows is None else found == rows
     assert job(spark, f"{folder}/empty").count() == 0
 
 
+def test_fingerprints_of_documents_without_an_id(spark, folder):
+    rows = jobs.document_fingerprints(spark, f"{folder}/full").where("doc_id IS NULL").collect()
+    text = spark.read.parquet(f"{folder}/full/documents.parquet").where("doc_id IS NULL").first()["text"]
+    assert [(r["n_chars"], r["edited_sha256"], r["edited_fingerprint"], r["near_next"]) for r in rows] == [(len(text), None, None, None)]
+    assert rows[0]["fingerprint"] is not None
+
+
 def test_stages_drop_only_what_they_should(spark, folder):
     docs = spark.read.parquet(f"{folder}/full/documents.parquet")
     gone = {}
