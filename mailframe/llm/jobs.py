@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.llm import chat_formats, decontamination, fingerprints, language, licenses, mixing, near_duplicates, personal_data, quality, toxicity
+from mailframe.llm import chat_formats, decontamination, fingerprints, language, licenses, mixing, near_duplicates, personal_data, quality, toxicity, url_filter
 from mailframe.llm.inputs import held_out, read_table
 from mailframe.llm.near_duplicates import fingerprint_text
 
@@ -103,3 +103,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, read_table(spark, root, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+# Which sites a crawl may take pages from: (host, path, verdict), each for the host and all hosts below it.
+CRAWL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, root: str, rules: list[tuple[str, str, str]] = CRAWL_RULES) -> DataFrame:
+    """Host, path and verdict of every page's URL; pages that no rule fits are allowed."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    listed = url_filter.send_url_list(spark.createDataFrame(rules, "host string, path string, verdict string"))
+    return url_filter.judge_urls(pages, "url", listed).select("page_id", "judged.*")
