@@ -64,6 +64,11 @@ def is_blank(c: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True if a text is one JSON object and nothing else; Spark's JSON readers ignore what follows an object."""
+    """True if a text is one JSON object and nothing else; Spark's JSON readers ignore what follows an object.
+
+    As an item of a list the text has to count as one item, also with another
+    item behind it.  Text that closes the list itself fails one of the counts.
+    """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & followed, F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions.dates import iso_instant
-from mailframe.functions.text import domain_of_address, is_json_object, last_bracketed_or_trimmed, owner_address
+from mailframe.functions.text import OWNER_ADDRESS_PATTERN, domain_of_address, is_blank, is_json_object, last_bracketed_or_trimmed, owner_address
 
 # Text fields of a topic message, and the list of labels.
 MESSAGE_TEXT_FIELDS = ["message_id", "user_email", "subject", "sender", "recipient", "timestamp", "body"]
@@ -20,6 +20,10 @@ MESSAGE_SCHEMA = ", ".join(f"{name} string" for name in MESSAGE_TEXT_FIELDS) + "
 REQUIRED_FIELDS = ["subject", "sender", "recipient", "timestamp", "body"]
 
 INVALID_JSON = "Invalid JSON"
+MISSING_FIELD = "Missing or empty field: "
+
+# All errors that validation can give.
+ERRORS = [INVALID_JSON, *(f"{MISSING_FIELD}{name}" for name in REQUIRED_FIELDS)]
 
 TOPIC_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -62,25 +66,13 @@ def parse_messages(records: DataFrame) -> DataFrame:
     )
 
 
-# Text of JSON values that may be falsy when they are not strings: zero, false, [], {}.
-_MAYBE_FALSY = r"^(-?0(\.0*)?([eE][+-]?[0-9]+)?|false|\[\]|\{\})$"
-
-
-def _validation_error(value: Column, msg: Column) -> Column:
+def _validation_error(msg: Column) -> Column:
     """Why a topic value is rejected, or null when it is valid.
 
-    Fields are read as text; only text that could come from a falsy
-    non-string JSON value (``0``, ``false``, ``[]``, ``{}``) is re-read as a
-    variant to learn its JSON type.
+    A required field has to be there, not null and not the empty text; any
+    other value passes, as its JSON text is never empty.
     """
-    variants = F.from_json(value, ", ".join(f"{name} variant" for name in REQUIRED_FIELDS))
-
-    def falsy(name: str) -> Column:
-        text = msg.getField(name)
-        not_text = F.schema_of_variant(variants.getField(name)) != "STRING"
-        return text.isNull() | (text == "") | F.when(text.rlike(_MAYBE_FALSY), not_text).otherwise(F.lit(False))
-
-    checks = [F.when(falsy(name), F.lit(f"Missing or empty field: {name}")) for name in REQUIRED_FIELDS]
+    checks = [F.when(is_blank(msg.getField(name)), F.lit(f"{MISSING_FIELD}{name}")) for name in REQUIRED_FIELDS]
     return F.when(msg.isNull(), F.lit(INVALID_JSON)).otherwise(F.coalesce(*checks))
 
 
@@ -89,7 +81,7 @@ def validate_topic(records: DataFrame, keep_message: bool = False) -> DataFrame:
 
     With ``keep_message`` the parsed message struct stays for ``parse_messages``.
     """
-    checked = with_message(records).withColumn("error", _validation_error(F.col("value"), F.col(_MESSAGE)))
+    checked = with_message(records).withColumn("error", _validation_error(F.col(_MESSAGE)))
     checked = checked.withColumn("valid", F.col("error").isNull())
     return checked if keep_message else checked.drop(_MESSAGE)
 
@@ -134,7 +126,7 @@ def with_owner_address(messages: DataFrame) -> DataFrame:
 def mailbox_owner(user_email: Column, to: Column) -> Column:
     """The supplied owner trimmed and lower-cased, else the first address of To, else null."""
     supplied = F.lower(F.trim(user_email))
-    guessed = F.lower(F.regexp_extract(to, r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+", 0))
+    guessed = F.lower(F.regexp_extract(to, OWNER_ADDRESS_PATTERN, 0))
     return F.when(supplied.isNotNull() & (supplied != ""), supplied).when(guessed.isNotNull() & (guessed != ""), guessed)
 
 

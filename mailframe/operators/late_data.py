@@ -1,4 +1,4 @@
-"""Which bronze rows an event-time watermark drops when mail arrives in daily micro-batches."""
+"""What became of the records of each daily run, and which bronze rows come too late for silver's event-time watermark."""
 
 from __future__ import annotations
 
@@ -28,3 +28,23 @@ def watermark_drops(bronze: DataFrame, delay: str = "5 seconds") -> DataFrame:
 def drops_per_batch(dropped: DataFrame) -> DataFrame:
     """Dropped-row count per batch day."""
     return dropped.groupBy("batch_date").agg(F.count(F.lit(1)).alias("dropped_rows"))
+
+
+def run_report(valid: DataFrame, invalid: DataFrame, bronze: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """One row per day on which records reached the topic: how many were invalid, repeated, added to bronze, or too late for silver.
+
+    ``valid`` and ``invalid`` are the judged records, ``bronze`` the mail kept of
+    them with its arrival day.  ``bronze_rows`` is the size of bronze after the day.
+    """
+    records = valid.select(F.to_date("kafka_timestamp").alias("run_date"), F.lit(0).alias("bad")).unionByName(
+        invalid.select(F.to_date("kafka_timestamp").alias("run_date"), F.lit(1).alias("bad"))
+    )
+    days = records.groupBy("run_date").agg(F.count("*").alias("records"), F.sum("bad").alias("invalid"))
+    added = bronze.groupBy(F.col("arrived").alias("run_date")).agg(F.count("*").alias("added"))
+    dropped = watermark_drops(bronze.withColumn("kafka_timestamp", F.col("arrived").cast("timestamp")), delay)
+    late = drops_per_batch(dropped).select(F.col("batch_date").alias("run_date"), F.col("dropped_rows").alias("late"))
+    joined = days.join(added, "run_date", "left").join(late, "run_date", "left").fillna(0, ["added", "late"])
+    # One row per day: the running total needs no partitions.
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    repeated = (F.col("records") - F.col("invalid") - F.col("added")).alias("repeated")
+    return joined.select("run_date", "records", "invalid", repeated, "added", "late", F.sum("added").over(so_far).alias("bronze_rows"))

@@ -31,35 +31,38 @@ def domain_windows(bronze: DataFrame, width: str = "1 hour", with_subjects: bool
     return out.select(*cols)
 
 
-def gold_daily_summary(bronze: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFrame:
-    """Per day: total mail, the top domains as ``domain:n`` joined by ``|``, and the busiest UTC hour."""
+def _mail_counts(bronze: DataFrame, *keys: str) -> DataFrame:
+    """Mail per date, ``keys``, sender domain and UTC hour; totals, top domains and busiest hours are sums of these counts."""
     dated = bronze.where(F.col("date").isNotNull())
-    # The mail is counted once; totals, domains and hours are sums of these counts.
-    counts = dated.groupBy("date", "sender_domain", F.hour("email_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("date").agg(F.sum("n").alias("total_emails"))
+    return dated.groupBy("date", *keys, "sender_domain", F.hour("email_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
 
-    domains = counts.where(F.col("sender_domain").isNotNull()).groupBy("date", "sender_domain").agg(F.sum("n").alias("n"))
-    by_count = Window.partitionBy("date").orderBy(F.col("n").desc(), F.col("sender_domain"))
+def _summarize(counts: DataFrame, keys: list[str], top: int) -> DataFrame:
+    """Total, top domains and busiest hour for each value of ``keys``."""
+    totals = counts.groupBy(*keys).agg(F.sum("n").alias("total_emails"))
+
+    domains = counts.where(F.col("sender_domain").isNotNull()).groupBy(*keys, "sender_domain").agg(F.sum("n").alias("n"))
+    by_count = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col("sender_domain"))
     top_domains = (
         domains.withColumn("r", F.row_number().over(by_count))
         .where(F.col("r") <= top)
-        .groupBy("date")
+        .groupBy(*keys)
         .agg(F.array_sort(F.collect_list(F.struct("r", F.concat_ws(":", "sender_domain", F.col("n").cast("string")).alias("s")))).alias("_d"))
-        .select("date", F.array_join(F.transform("_d", lambda x: x["s"]), "|").alias("domain_counts"))
+        .select(*keys, F.array_join(F.transform("_d", lambda x: x["s"]), "|").alias("domain_counts"))
     )
 
     hours = (
         counts.where(F.col("hour").isNotNull())
-        .groupBy("date", "hour")
+        .groupBy(*keys, "hour")
         .agg(F.sum("n").alias("n"))
-        .groupBy("date")
+        .groupBy(*keys)
         .agg(F.min_by(F.struct("hour", "n"), F.struct(-F.col("n"), F.col("hour"))).alias("_h"))
     )
     return (
-        totals.join(top_domains, "date", "left")
-        .join(hours, "date", "left")
+        totals.join(top_domains, keys, "left")
+        .join(hours, keys, "left")
         .select(
-            "date",
+            *keys,
             F.col("total_emails").cast("bigint"),
             F.coalesce("domain_counts", F.lit("")).alias("domain_counts"),
             F.col("_h.hour").cast("int").alias("busiest_hour"),
@@ -68,6 +71,25 @@ def gold_daily_summary(bronze: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFr
     )
 
 
+def gold_daily_summary(bronze: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFrame:
+    """Per day: total mail, the top domains as ``domain:n`` joined by ``|``, and the busiest UTC hour."""
+    return _summarize(_mail_counts(bronze), ["date"], top)
+
+
+def gold_after_runs(bronze: DataFrame, touched: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFrame:
+    """The daily summary as it stood after each daily run, for the dates to which that run brought mail.
+
+    ``touched`` holds these (arrived, date) with the number of mails ``added``.
+    ``bronze`` holds all mail of the dates; ``arrived`` is the day of the run
+    that brought it.  Mail is counted before the runs are joined, so the join
+    only repeats counts.
+    """
+    runs = touched.select(F.col("arrived").alias("run_date"), "date", "added")
+    so_far = _mail_counts(bronze, "arrived").join(runs, "date").where("arrived <= run_date")
+    summary = _summarize(so_far.select("run_date", "date", "sender_domain", "hour", "n"), ["run_date", "date"], top)
+    return runs.join(summary, ["run_date", "date"])
+
+
 def approx_domain_reach(bronze: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Per UTC day and sender domain: exact mail count and HyperLogLog++ distinct sender addresses.
 

@@ -51,8 +51,8 @@ def _criteria(raw: Column) -> dict[str, Column]:
     }
 
 
-def request_normalize(requests: DataFrame) -> DataFrame:
-    """One typed row per request: strategy, the five criteria, and intent, period and date."""
+def request_normalize(requests: DataFrame, *keep: str) -> DataFrame:
+    """One typed row per request: strategy, the five criteria, intent, period and date, and the columns named in ``keep``."""
     named = strip_whitespace(F.col("strategy"))
     strategy = F.when(named.isin(*STRATEGIES), named).otherwise(F.lit(DEFAULT_STRATEGY))
     route_keys = F.json_object_keys(F.col("route_json"))
@@ -68,4 +68,5 @@ def request_normalize(requests: DataFrame) -> DataFrame:
         F.when(routed, route.getField("intent")).otherwise(F.lit(DEFAULT_INTENT)).alias("intent"),
         F.when(routed, route.getField("period")).alias("period"),
         F.when(routed, route.getField("specific_date")).alias("specific_date"),
+        *keep,
     )

@@ -22,8 +22,8 @@ PERIODS = ["today", "yesterday", "last_week"]
 TOP_K = 5
 HYBRID_MIN_SCORE = 0.1
 
-# A user's mail meets the user's requests in so many parts, so that one large mailbox spreads over many tasks.
-MAILBOX_PARTS = 16
+# A mailbox with more mail than this meets its user's requests in several parts, so that it spreads over many tasks.
+MAIL_PER_PART = 20_000
 
 
 def _mail(index: DataFrame) -> DataFrame:
@@ -58,10 +58,14 @@ def _ranked_by_day(rows: DataFrame, group: str) -> DataFrame:
     return placed.withColumn("rank", (F.col("_newer") + F.col("_place")).cast("int")).drop("_day", "_place", "_newer")
 
 
-def _in_parts(requests: DataFrame, mail: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides with ``part``: each mail in one of the parts, each request in all of them."""
-    parts = F.explode(F.sequence(F.lit(0), F.lit(MAILBOX_PARTS - 1)))
-    return requests.withColumn("part", parts), mail.withColumn("part", F.pmod(F.hash("email_id"), F.lit(MAILBOX_PARTS)))
+def _in_parts(requests: DataFrame, mail: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``part``: each mail in one part of its mailbox, each request in all of them."""
+    sizes = index.groupBy("user_id").agg(F.ceil(F.count("*") / MAIL_PER_PART).alias("_parts"))
+    # Few mailboxes have several parts: at most one for every MAIL_PER_PART rows of the index.
+    large = sizes.where("_parts > 1 AND user_id IS NOT NULL")
+    parts = F.coalesce("_parts", F.lit(1))
+    asked = requests.join(large, "user_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return asked.drop("_parts"), mail.join(large, "user_id", "left").withColumn("part", F.pmod(F.hash("email_id"), parts)).drop("_parts")
 
 
 def _hits(df: DataFrame) -> DataFrame:
@@ -89,11 +93,11 @@ def _criteria_match(req_prefix: str = "r.", mail_prefix: str = "m.") -> Column:
 def criteria_search(requests: DataFrame, index: DataFrame, strategies=("FILTER_FIRST", "HYBRID")) -> DataFrame:
     """All of the user's mail matching every given criterion, newest first, no limit; similarity 0."""
     asked = requests.where(F.col("strategy").isin(*strategies)).select("request_id", "user_id", "sender", "sender_domain", "from_date", "to_date", "is_important")
-    r, m = _in_parts(asked, _mail(index).select("email_id", "user_id", "sender", "sender_domain", "date", "is_important", "subject"))
+    r, m = _in_parts(asked, _mail(index).select("email_id", "user_id", "sender", "sender_domain", "date", "is_important", "subject"), index)
     same_user = (F.col("r.user_id") == F.col("m.user_id")) & (F.col("r.part") == F.col("m.part"))
     pairs = r.alias("r").join(m.alias("m"), same_user & _criteria_match()).select(
         "r.request_id", "m.email_id", "m.sender", "m.subject", "m.date", F.lit(0.0).alias("similarity")
-    )
+    ).checkpoint()  # Ranking reads the matches twice.
     return _hits(_ranked_by_day(pairs, "request_id"))
 
 
@@ -158,7 +162,7 @@ def important_search(requests: DataFrame, index: DataFrame, limit: int | None =
     and then joined to the requests.
     """
     ranked = _per_user_newest(index, limit, F.coalesce(F.col("is_important"), F.lit(False)))
-    r, ranked = _in_parts(requests.where(F.col("intent") == "IMPORTANT").select("request_id", "user_id"), ranked)
+    r, ranked = _in_parts(requests.where(F.col("intent") == "IMPORTANT").select("request_id", "user_id"), ranked, index)
     return _hits(r.join(ranked, ["user_id", "part"]).withColumn("similarity", F.lit(1.0)))
 
 

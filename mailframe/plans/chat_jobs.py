@@ -12,9 +12,7 @@ from mailframe.session import scratch_path
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = tables(spark, root)
-    requests = t.chat_requests
-    normalized = normalize(requests).join(requests.select("request_id", "query_embedding"), "request_id")
-    return normalized, t.mail_index
+    return normalize(t.chat_requests, "query_embedding"), t.mail_index
 
 
 def request_normalize(spark: SparkSession, root: str) -> DataFrame:

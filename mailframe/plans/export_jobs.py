@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailframe.operators import exports
 from mailframe.plans.common import as_of_column, tables
 from mailframe.session import scratch_path
+from mailframe.sources.lake import read_written
 from mailframe.sources.topic import write_topic_values
 
 
@@ -51,11 +52,14 @@ def ingest_ledger_summary(spark: SparkSession, root: str) -> DataFrame:
     return exports.ingest_ledger_summary(tables(spark, root).ingest_ledger)
 
 
-def export_run_records(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Records one export run would publish: newest 50 per mailbox, minus ledger ids."""
+def export_run_records(spark: SparkSession, root: str, as_of=None, ledger_dir: str | None = None) -> DataFrame:
+    """Records one export run would publish: newest 50 per mailbox, minus the ids of the ledger and of earlier runs in ``ledger_dir``."""
     t = tables(spark, root)
     at = as_of_column(as_of)
-    return exports.export_records(exports.export_selection(t.raw_messages, t.ingest_ledger, at), at)
+    ledger = t.ingest_ledger
+    if ledger_dir:
+        ledger = ledger.unionByName(read_written(spark, ledger_dir, ledger.schema))
+    return exports.export_records(exports.export_selection(t.raw_messages, ledger, at), at)
 
 
 def mailbox_export_ingest(spark: SparkSession, root: str, as_of=None, topic_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
@@ -65,7 +69,7 @@ def mailbox_export_ingest(spark: SparkSession, root: str, as_of=None, topic_dir:
     same rows; the returned frame is the published records read back.
     """
     at = as_of_column(as_of)
-    records = export_run_records(spark, root, as_of).checkpoint()
+    records = export_run_records(spark, root, as_of, ledger_dir).checkpoint()
     topic_dir = topic_dir or scratch_path(spark, "raw-topic")
     ledger_dir = ledger_dir or scratch_path(spark, "ingest-ledger")
     write_topic_values(exports.topic_values(records).select("value"), topic_dir)

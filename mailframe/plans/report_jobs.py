@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.operators import models, reports, retrieval, search
+from mailframe.operators import chunks, models, reports, retrieval, search
+from mailframe.operators.chunks import CHUNK_TOKENS, Tokenizer, token_chunks
 from mailframe.operators.ingest import bronze_from_topic
 from mailframe.operators.models import Embedder, Generator, SentimentModel
 from mailframe.plans.chat_jobs import _inputs
 from mailframe.plans.common import as_of_column, tables
 
-# Whitespace tokens per chunk when embedding long bodies.
-CHUNK_TOKENS = 2000
-
 # Body characters of the selected mail put into a reply-draft prompt.
 DRAFT_BODY_CHARS = 800
 
 
 def _intent_hits(spark, root):
+    """The hits of all requests, computed once, as reports use them several times."""
     requests, index = _inputs(spark, root)
-    return retrieval.chat_intent_retrieval(requests, index), index
+    return retrieval.chat_intent_retrieval(requests, index).checkpoint(), index
 
 
 def escalating_senders(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +39,7 @@ def smart_suggestions(spark: SparkSession, root: str) -> DataFrame:
 
 def followup_questions(spark: SparkSession, root: str) -> DataFrame:
     requests, index = _inputs(spark, root)
-    return reports.followup_questions(requests, retrieval.chat_intent_retrieval(requests, index), index)
+    return reports.followup_questions(requests, retrieval.chat_intent_retrieval(requests, index).checkpoint(), index)
 
 
 def context_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +64,7 @@ def conversation_history(spark: SparkSession, root: str) -> DataFrame:
 def chat_context_prompts(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     requests, index = _inputs(spark, root)
-    hits = retrieval.chat_retrieval(requests, index)
+    hits = retrieval.chat_retrieval(requests, index).checkpoint()
     return reports.chat_context_prompts(t.chat_requests, t.chat_history, hits, index)
 
 
@@ -76,7 +75,7 @@ def important_digest(spark: SparkSession, root: str) -> DataFrame:
 
 def _period_hits(spark, root):
     requests, index = _inputs(spark, root)
-    return requests, search.period_search(requests, index), index
+    return requests, search.period_search(requests, index).checkpoint(), index
 
 
 def top_senders_period(spark: SparkSession, root: str) -> DataFrame:
@@ -114,41 +113,32 @@ def embed_fields(spark: SparkSession, root: str, model: Embedder | None = None)
     New mail is bronze mail not yet in the index; empty mail text is embedded as one space.
     """
     t = tables(spark, root)
-    from mailframe.operators.index import unindexed_messages
-
-    b = bronze_from_topic(t.mail_stream, processed_at=as_of_column())
-    new_ids = unindexed_messages(b, t.mail_index).select("id")
-    mail = b.join(new_ids, "id", "left_semi").dropDuplicates(["id"])
-
-    def spaced(c: str):
-        return F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit(" ")).otherwise(F.col(c))
-
-    texts = (
-        mail.select(F.lit("mail").alias("source"), F.col("id").alias("id"), F.lit("subject").alias("field"), spaced("subject").alias("text"))
-        .unionByName(mail.select(F.lit("mail").alias("source"), F.col("id").alias("id"), F.lit("body").alias("field"), spaced("body").alias("text")))
-        .unionByName(
-            t.chat_requests.select(
-                F.lit("request").alias("source"), F.col("request_id").cast("string").alias("id"), F.lit("question").alias("field"),
-                F.coalesce("message", F.lit("")).alias("text"),
-            )
-        )
-    )
+    mail = bronze_from_topic(t.mail_stream, processed_at=as_of_column()).where(F.col("id").isNotNull())
+    new = mail.join(t.mail_index.select(F.col("email_id").alias("id")), "id", "left_anti")
+
+    def text(source: str, field: str, value) -> Column:
+        return F.struct(F.lit(source).alias("source"), "id", F.lit(field).alias("field"), value.alias("text"))
+
+    def spaced(column: str) -> Column:
+        return F.when(F.coalesce(F.col(column), F.lit("")) == "", F.lit(" ")).otherwise(F.col(column))
+
+    fields = F.explode(F.array(*(text("mail", name, spaced(name)) for name in ("subject", "body")))).alias("of")
+    questions = t.chat_requests.select(F.col("request_id").cast("string").alias("id"), "message")
+    texts = new.select(fields).select("of.*").unionByName(questions.select(text("request", "question", F.coalesce("message", F.lit(""))).alias("of")).select("of.*"))
     return texts.select("source", "id", "field", models.embed_column(F.col("text"), model).alias("embedding"))
 
 
-def embed_chunked(spark: SparkSession, root: str, model: Embedder | None = None, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
+def body_chunks(spark: SparkSession, root: str, tokenizer: Tokenizer | None = None, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
+    """Every mail body in chunks of at most ``chunk_tokens`` tokens."""
+    mail = bronze_from_topic(tables(spark, root).mail_stream, processed_at=as_of_column())
+    return chunks.body_chunks(mail, tokenizer, chunk_tokens)
+
+
+def embed_chunked(spark: SparkSession, root: str, model: Embedder | None = None, chunk_tokens: int = CHUNK_TOKENS, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Body vectors as the unweighted mean of the vectors of 2,000-token chunks; empty text gives zeros."""
-    t = tables(spark, root)
-    b = bronze_from_topic(t.mail_stream, processed_at=as_of_column()).where(F.col("id").isNotNull())
-    tokens = F.filter(F.split(F.coalesce(F.col("body"), F.lit("")), r"\s+"), lambda w: w != "")
-    n_chunks = F.ceil(F.size(tokens) / F.lit(chunk_tokens)).cast("int")
-    chunks = F.transform(
-        F.sequence(F.lit(0), n_chunks - 1), lambda i: F.array_join(F.slice(tokens, i * chunk_tokens + 1, chunk_tokens), " ")
-    )
-    with_chunks = b.select("id", F.when(n_chunks > 0, chunks).otherwise(F.array().cast("array<string>")).alias("chunks"))
-    return with_chunks.select(
-        "id", F.size("chunks").cast("int").alias("n_chunks"), models.embed_chunked_column(F.col("chunks"), model).alias("embedding")
-    )
+    mail = bronze_from_topic(tables(spark, root).mail_stream, processed_at=as_of_column()).where(F.col("id").isNotNull())
+    cut = mail.select("id", token_chunks(F.col("body"), tokenizer, chunk_tokens)["text"].alias("chunks"))
+    return cut.select("id", F.size("chunks").alias("n_chunks"), models.embed_chunked_column(F.col("chunks"), model).alias("embedding"))
 
 
 def index_refresh(spark: SparkSession, root: str, model: Embedder | None = None, index_dir: str | None = None) -> DataFrame:

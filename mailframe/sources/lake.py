@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from mailframe.functions.vectors import parse_vector_text, vector_text
 
 BRONZE_PARTITIONS = ["user_email", "date"]
 
-# New mail is written with the first codec, compacted mail with the second. The codec is part of a file's
-# name, so streams over bronze can tell new files from rewritten ones.
-NEW_MAIL_CODEC, COMPACTED_CODEC = "snappy", "zstd"
-
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table that earlier runs may have written; no rows if there is none yet."""
@@ -26,7 +24,7 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_bronze(bronze: DataFrame, path: str, mode: str = "append") -> None:
     """Write bronze partitioned by mailbox and day; rows are clustered by partition first."""
-    bronze.repartition(*[F.col(c) for c in BRONZE_PARTITIONS]).write.mode(mode).option("compression", NEW_MAIL_CODEC).partitionBy(*BRONZE_PARTITIONS).parquet(path)
+    bronze.repartition(*[F.col(c) for c in BRONZE_PARTITIONS]).write.mode(mode).partitionBy(*BRONZE_PARTITIONS).parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str, user_email: str | None = None) -> DataFrame:
@@ -52,31 +50,37 @@ def export_gold_jdbc(gold: DataFrame, url: str, table: str = "email_daily_summar
     gold.write.mode("overwrite").jdbc(url, table, properties=properties or {})
 
 
-def export_index_csv(index: DataFrame, path: str) -> None:
-    """Write index rows as delimited text, vectors as ``[x,y,...]`` and every other column as text."""
-    from mailframe.functions.vectors import vector_text
+def _on_one_line(text: Column) -> Column:
+    """Text without line breaks, as ``\\n`` and ``\\r``; backslashes are doubled."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
 
-    cols = []
-    for field in index.schema.fields:
-        c = F.col(field.name)
-        if field.dataType.simpleString().startswith("array"):
-            cols.append(vector_text(c).alias(field.name))
-        else:
-            cols.append(c.cast("string").alias(field.name))
-    index.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("multiLine", "true").csv(path)
 
+def _with_line_breaks(text: Column) -> Column:
+    """Undo :func:`_on_one_line`: between doubled backslashes, each single one belongs to a line break."""
+    parts = F.transform(F.split(text, r"\\\\"), lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")
+
+
+def export_index_csv(index: DataFrame, path: str) -> None:
+    """Write index rows as delimited text, one line per row: vectors as ``[x,y,...]``, every other column as text with escaped line breaks."""
+    columns = []
+    for field in index.schema.fields:
+        value = F.col(field.name)
+        text = vector_text(value) if isinstance(field.dataType, ArrayType) else _on_one_line(value.cast("string"))
+        columns.append(text.alias(field.name))
+    writer = index.select(*columns).write.mode("overwrite").option("header", "true").option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
-def import_index_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an exported index back with the declared index schema; vectors are parsed from text."""
-    from mailframe.functions.vectors import parse_vector_text
 
+def import_index_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an exported index back with the declared index schema; large files are read in several tasks."""
     text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    raw = spark.read.schema(text_schema).option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
-    cols = []
+    raw = spark.read.schema(text_schema).option("header", "true").option("escape", '"').csv(path)
+    columns = []
     for field in schema.fields:
-        c = F.col(f"`{field.name}`")
-        if field.dataType.simpleString().startswith("array"):
-            cols.append(parse_vector_text(c).alias(field.name))
-        else:
-            cols.append(c.cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+        text = F.col(f"`{field.name}`")
+        value = parse_vector_text(text) if isinstance(field.dataType, ArrayType) else _with_line_breaks(text).cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return raw.select(*columns)

@@ -87,6 +87,13 @@ def test_validation_errors_in_field_order(spark):
         '{"subject": 0, ' + full + "}",
         '{"subject": "0", ' + full + "}",
         '{"subject": [], ' + full + "}",
+        '{"subject": false, ' + full + "}",
+        '{"subject": {}, ' + full + "}",
+        ' {"subject": "a", ' + full + "} \n",
+        '{"subject": "a", ' + full + "}] junk",
+        '{"subject": "a", ' + full + "}, 1] junk",
+        '{"subject": "a", ' + full + '} "',
+        '{"subject": "a", ' + full + "}, {}",
         "ping",
         "[]",
         None,
@@ -95,10 +102,8 @@ def test_validation_errors_in_field_order(spark):
     errors = [r["error"] for r in ingest.validate_topic(topic(spark, values)).orderBy("kafka_offset").collect()]
     assert errors == [
         "Missing or empty field: subject",
-        None,
-        "Missing or empty field: subject",
-        None,
-        "Missing or empty field: subject",
+        *[None] * 7,
+        *["Invalid JSON"] * 4,
         "Invalid JSON",
         "Invalid JSON",
         "Invalid JSON",

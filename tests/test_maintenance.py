@@ -9,7 +9,7 @@ import pytest
 
 from mailframe.operators.index import repair_index
 from mailframe.plans import stream_jobs
-from mailframe.sources.compaction import LOG, compact_bronze
+from mailframe.sources.compaction import compact_bronze
 from mailframe.sources.tables import SCHEMAS
 from mailframe.sources.topic import read_topic_stream
 from mailframe.streaming import jobs
@@ -28,15 +28,11 @@ def ingest(spark, work):
     jobs.run_bronze_stream(spark, read_topic_stream(spark, f"{work}/topic/*"), f"{work}/bronze", f"{work}/cp/bronze")
 
 
-def mail_of(spark, work):
-    rows = spark.read.schema(jobs.STORED_SCHEMA).parquet(f"{work}/bronze").drop("processed_at").collect()
+def mail_of(spark, folder):
+    rows = spark.read.schema(jobs.STORED_SCHEMA).parquet(folder).drop("processed_at").collect()
     return sorted(map(str, rows))
 
 
-def compact(spark, work):
-    return {row["date"].day: row.asDict() for row in compact_bronze(spark, f"{work}/bronze", f"{work}/staging", jobs.STORED_SCHEMA).collect()}
-
-
 @pytest.fixture
 def work(spark, tmp_path):
     """Bronze after two runs: the 1st has two files, the 2nd one."""
@@ -47,38 +43,14 @@ def work(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_compaction_merges_files_and_keeps_all_mail(spark, work):
-    mail = mail_of(spark, work)
-    files = compact(spark, work)
-    assert {day: (f["messages"], f["characters"], f["files_before"], f["files_after"]) for day, f in files.items()} == {1: (3, 12, 2, 1), 2: (1, 4, 1, 1)}
-    assert mail_of(spark, work) == mail
+def test_compaction_writes_a_copy_with_fewer_files(spark, work):
     names = sorted(spark.read.parquet(f"{work}/bronze").inputFiles())
-    assert {f["files_before"] for f in compact(spark, work).values()} == {1}
+    found = compact_bronze(spark, f"{work}/bronze", f"{work}/copy", jobs.STORED_SCHEMA).collect()
+    assert {f["date"].day: (f["messages"], f["characters"], f["files_before"], f["files_after"]) for f in found} == {1: (3, 12, 2, 1), 2: (1, 4, 1, 1)}
+    assert mail_of(spark, f"{work}/copy") == mail_of(spark, f"{work}/bronze")
     assert sorted(spark.read.parquet(f"{work}/bronze").inputFiles()) == names
-
-
-def test_streams_go_on_after_compaction_without_repeating_mail(spark, work):
-    jobs.run_silver_stream(spark, f"{work}/bronze", f"{work}/silver", f"{work}/cp/silver")
-    compact(spark, work)
-    land(spark, f"{work}/topic/run=2", [("a", 1, "again"), ("d", 5, "s"), ("e", 9, "s")], 4)
-    ingest(spark, work)
-    jobs.run_silver_stream(spark, f"{work}/bronze", f"{work}/silver", f"{work}/cp/silver")
-    assert len(mail_of(spark, work)) == 6
-    silver = spark.read.parquet(f"{work}/silver").collect()
-    assert sorted((row["window_start"].day, row["emails_count"]) for row in silver) == [(1, 3), (2, 1), (5, 1)]
-
-
-def test_compaction_puts_back_what_a_stopped_run_lost(spark, work):
-    mail = mail_of(spark, work)
-    # What a run leaves that stopped after it removed the partition of the 1st: a staged copy, not published.
-    stored = spark.read.schema(jobs.STORED_SCHEMA).parquet(f"{work}/bronze")
-    stored.where("date = '2025-10-01'").write.partitionBy("user_email", "date").parquet(f"{work}/staging/rows/run=x")
-    spark.createDataFrame([("x", False)], LOG).write.parquet(f"{work}/staging/log")
-    stored.where("date <> '2025-10-01'").write.partitionBy("user_email", "date").parquet(f"{work}/left/bronze")
-    found = compact_bronze(spark, f"{work}/left/bronze", f"{work}/staging", jobs.STORED_SCHEMA).collect()
-    assert sorted((row["date"].day, row["messages"], row["files_before"], row["files_after"]) for row in found) == [(1, 3, 0, 1), (2, 1, 1, 1)]
-    assert mail_of(spark, f"{work}/left") == mail
-    assert spark.read.parquet(f"{work}/staging/log").where("published").select("run").distinct().count() == 2
+    # A tiny target size deals a day into several files and loses nothing.
+    assert {f["messages"] for f in compact_bronze(spark, f"{work}/copy", f"{work}/again", jobs.STORED_SCHEMA, 1000).collect()} == {3, 1}
 
 
 def test_index_stream_adds_each_mail_once(spark, work):

@@ -66,6 +66,17 @@ def test_text_behind_an_object_is_no_message(spark):
     assert first.where("id = '1'").count() == 1 and first.where("id is null").count() == 6
 
 
+def test_export_writes_one_line_per_row_and_reads_back_the_same(spark, index, tmp_path):
+    texts = ['two\nlines\r\n, "quoted"', "back\\slash\\", "\\n \\\n\\r \\\\n", ",", "é\t"]
+    rows = [(f"t{k}", "u", None, "r", dt.datetime(2025, 10, 1, 9, 0, 0, 5), "x", True, text, text, [0.1, -1e-7], [float(k)]) for k, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, MAIL)
+    export_index_csv(table, str(tmp_path / "index"))
+    files = len(list((tmp_path / "index").glob("*.csv")))
+    assert spark.read.text(str(tmp_path / "index")).count() == len(texts) + files
+    back = import_index_csv(spark, str(tmp_path / "index"), table.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
+
+
 def test_export_keeps_blanks(spark, index, tmp_path):
     export_index_csv(index, str(tmp_path / "index"))
     back = import_index_csv(spark, str(tmp_path / "index"), index.schema)
