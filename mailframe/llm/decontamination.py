@@ -8,9 +8,9 @@ start anywhere in an item.  Where a window reaches the bound, the item is
 aligned with the text around it.
 
 An item counts as found if ``PASSAGE_CHARS`` of its letters, or all of a
-shorter one, occur with at most one edit per ``LETTERS_PER_EDIT`` letters.
-Up to ``SPREAD_EDITS`` are found wherever they lie; more are found if they lie
-together, as in an exchanged word, and leave enough q-grams whole.
+shorter one, occur with at most one edit per ``LETTERS_PER_EDIT`` letters,
+wherever the edits lie.  In items of less than about ``3 * Q`` letters, edits
+have to leave a q-gram whole.
 
 Texts are compared without case, punctuation and repeated blanks, as UTF-8
 bytes.
@@ -23,19 +23,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm.inputs import text_passes
 
-Q = 12
+Q = 8
 PASSAGE_CHARS = 64
 LETTERS_PER_EDIT = 10
-# Share of a passage's letters that may be edited at any places.
-SPREAD_EDITS = 0.05
 # The reported place is the stretch with the most letters after this deduction for each edit.
 EDIT_COST = 5
-BAND = 16
+BAND = 8
+# Diagonals that an alignment may use, and what an edit costs where regions are only scored.
+WIDTH, SCORED_EDIT = 4 * BAND + 1, 4
+REGIONS_PER_PASS = 4096
 FILTER_BITS = 21
 # Benchmark text that one scan of the documents holds in memory; a larger benchmark is scanned in blocks.
 BLOCK_CHARS = 50_000_000
@@ -69,7 +70,7 @@ def align(item: bytes, text: bytes, lead: int) -> tuple[np.ndarray, np.ndarray]:
     The alignment is the best one on the diagonals from ``-lead`` to
     ``4 * BAND - lead``; it may begin and end anywhere on them.
     """
-    width = 4 * BAND + 1
+    width = WIDTH
     steps = np.arange(width)
     letters = np.full(len(item) + width, -1, dtype=np.int16)
     # ``lead`` is negative if the diagonals begin behind the text's start.
@@ -94,6 +95,26 @@ def align(item: bytes, text: bytes, lead: int) -> tuple[np.ndarray, np.ndarray]:
     return costs, places
 
 
+def best_scores(parts: list[bytes], windows: list[bytes]) -> np.ndarray:
+    """For each part of an item the best local alignment in its window: letters less ``SCORED_EDIT`` for every edit.
+
+    The window starts where the part's first letter meets the first of ``WIDTH``
+    diagonals.  All parts advance by one letter at a time, together.
+    """
+    size = max(map(len, parts), default=0)
+    # Padding of the two sides never matches.
+    items = np.frombuffer(b"".join(p.ljust(size, b"\1") for p in parts), dtype=np.uint8).reshape(len(parts), size)
+    texts = np.frombuffer(b"".join(w.ljust(size + WIDTH, b"\2") for w in windows), dtype=np.uint8).reshape(len(parts), size + WIDTH)
+    steps = (np.arange(WIDTH) * SCORED_EDIT).astype(np.int16)
+    row, best = np.zeros((len(parts), WIDTH), dtype=np.int16), np.zeros(len(parts), dtype=np.int16)
+    for k in range(size):
+        moved = row + np.where(texts[:, k : k + WIDTH] == items[:, k : k + 1], np.int16(1), np.int16(1 - SCORED_EDIT))
+        moved[:, :-1] = np.maximum(moved[:, :-1], row[:, 1:] + np.int16(1 - SCORED_EDIT))
+        row = np.maximum(np.maximum.accumulate(moved + steps, axis=1) - steps, 0)
+        best = np.maximum(best, row.max(axis=1))
+    return best
+
+
 def shared_stretch(costs: np.ndarray, needed: int) -> tuple[int, int, int] | None:
     """(edits, first letter, end) of the best stretch, or None if no ``needed`` letters in a row keep within the edits allowed."""
     edits, letters = np.concatenate([[0], np.cumsum(costs)]), np.arange(len(costs) + 1)
@@ -109,9 +130,9 @@ def shared_stretch(costs: np.ndarray, needed: int) -> tuple[int, int, int] | Non
 
 @dataclass
 class Items:
-    """Benchmark items with their sorted q-grams."""
+    """Benchmark items with their sorted q-grams; items with equal text share an entry."""
 
-    item_ids: list[int]
+    item_ids: list[list[int]]
     texts: list[bytes]
 
     def __post_init__(self) -> None:
@@ -127,8 +148,7 @@ class Items:
         sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
         self.longest = int(sizes.max(initial=0))
         self.needed = np.minimum(sizes, PASSAGE_CHARS)
-        # Edits at any places, fewer in short items so that the bound stays above zero.
-        edits = np.maximum(np.minimum((self.needed * SPREAD_EDITS).astype(np.int64), self.needed // Q - 2), 0)
+        edits = self.needed // LETTERS_PER_EDIT
         self.bound = np.maximum(self.needed + 1 - Q * (edits + 1), 1)
         self.reach = self.needed + edits - Q
 
@@ -165,20 +185,37 @@ class Items:
         found: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
         plain = [normalize(t) for t in texts]
         starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in plain])])
-        for k, doc, diagonal, first, last in self.regions(b"\0".join(plain), starts).itertuples(index=False):
-            if self.item_ids[k] in found[doc]:
+        for k, doc, diagonal, low, high in self._likely(self.regions(b"\0".join(plain), starts), plain):
+            if k in found[doc]:
                 continue
             item, text = self.texts[k], plain[doc]
             whole = text.find(item, max(0, diagonal), max(0, diagonal + 2 * BAND + len(item)))
             if whole >= 0:
-                found[doc][self.item_ids[k]] = (0, whole, whole + len(item))
+                found[doc][k] = (0, whole, whole + len(item))
                 continue
-            low, high = max(0, min(first, last) - PASSAGE_CHARS), max(first, last) + Q + PASSAGE_CHARS
-            costs, places = align(item[low:high], text, BAND - diagonal - low)
-            if stretch := shared_stretch(costs, int(self.needed[k])):
-                edits, begin, end = stretch
-                found[doc][self.item_ids[k]] = (edits, max(0, int(places[begin])), min(len(text), int(places[end])))
-        return [[{"item_id": i, "start": s, "end": e, "edits": n} for i, (n, s, e) in sorted(own.items())] for own in found]
+            needed = int(self.needed[k])
+            # The best alignment of the whole part may spoil a passage for what lies around it; each passage alone then decides.
+            for begin, end in [(low, high), *((start, start + needed) for start in range(low, min(high, len(item)) - needed + 1))]:
+                costs, places = align(item[begin:end], text, BAND - diagonal - begin)
+                if stretch := shared_stretch(costs, needed):
+                    edits, first, last = stretch
+                    found[doc][k] = (edits, max(0, int(places[first])), min(len(text), int(places[last])))
+                    break
+        return [sorted(({"item_id": i, "start": s, "end": e, "edits": n} for k, (n, s, e) in own.items() for i in self.item_ids[k]), key=lambda m: m["item_id"]) for own in found]
+
+    def _likely(self, regions: pd.DataFrame, plain: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Regions (item, document, diagonal, part of the item) whose score a passage with few enough edits can have."""
+        for at in range(0, len(regions), REGIONS_PER_PASS):
+            rows, parts, windows = [], [], []
+            for k, doc, diagonal, first, last in regions[at : at + REGIONS_PER_PASS].itertuples(index=False):
+                low, high = max(0, min(first, last) - PASSAGE_CHARS), max(first, last) + Q + PASSAGE_CHARS
+                begin = diagonal + low - BAND
+                rows.append((k, doc, diagonal, low, high))
+                parts.append(self.texts[k][low:high])
+                windows.append(b"\2" * -begin + plain[doc][max(begin, 0) : max(begin + len(parts[-1]) + WIDTH, 0)])
+            least = self.needed[[row[0] for row in rows]] * (1 - SCORED_EDIT / LETTERS_PER_EDIT)
+            for k in np.flatnonzero(best_scores(parts, windows) >= least):
+                yield rows[k]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
@@ -186,20 +223,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
 
     ``start`` and ``end`` are byte positions in the normalized text.  Items
     that are null or hold fewer than q characters can't be told apart from
-    chance and are left out; items with equal text count as the one with the
-    smallest id.  Null and empty documents have no match.
+    chance and are left out; items with equal text are all reported.  Null and
+    empty documents have no match; repeated rows each get theirs.
     """
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).groupBy(F.col("text").cast("binary").alias("text")).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
+    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).groupBy(F.col("text").cast("binary").alias("text")).agg(F.sort_array(F.collect_set(F.col("item_id").cast("long"))).alias("item_ids"))
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_CHARS
-    context = docs.sparkSession.sparkContext
-    scans: list[Column] = []
+    matched = docs.withColumn("leaks", F.array().cast(MATCHES))
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id").collect()
-        plain = [(row["item_id"], text) for row in own if len(text := normalize(bytes(row["text"]))) >= Q]
-        if plain:
-            scans.append(_scanner(context.broadcast(Items([i for i, _ in plain], [t for _, t in plain])))(F.col(text_col).cast("binary")))
-    return docs.withColumn("leaks", F.concat(*scans) if scans else F.array().cast(MATCHES))
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("text").collect()
+        plain: dict[bytes, list[int]] = {}
+        for row in own:
+            plain.setdefault(normalize(bytes(row["text"])), []).extend(row["item_ids"])
+        entries = [(ids, text) for text, ids in plain.items() if len(text) >= Q]
+        if entries:
+            shared = docs.sparkSession.sparkContext.broadcast(Items([ids for ids, _ in entries], [text for _, text in entries]))
+            matched = matched.withColumn("leaks", F.concat("leaks", _scanner(shared)(F.col(text_col).cast("binary"))))
+            if blocks > 1:
+                # A worker never holds more than one block.
+                matched = matched.checkpoint()
+    return matched
 
 
 def _scanner(shared):
