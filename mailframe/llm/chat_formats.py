@@ -11,44 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
-# A rendering covers so many turn numbers; longer dialogues continue in further parts.
-TURNS_PER_PART = 256
 MASK = "array<struct<start: int, end: int>>"
 
 
+def escape_marks(text: Column) -> Column:
+    """Text in which nothing looks like a mark: ``<|`` becomes ``<\\|``, and each longer form gets one more backslash."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
-    """(conv_id, speaker, part, n_turns, text, mask) for every speaker of every conversation in (conv_id, turn, role, text).
+    """(conv_id, speaker, n_turns, text, mask) for every speaker of every conversation in (conv_id, turn, role, text).
 
     A turn is written as ``<|role|>``, for a user followed by the name, then
     the text and ``<|end|>``.  ``mask`` lists the assistant's texts with their
     ends, in code points, the end exclusive.  System turns belong to every
-    rendering and have none of their own; those that open a conversation stand
-    in front of each of its parts and count in ``n_turns``.
+    rendering and have none of their own.  What looks like such a mark in a
+    text or name is escaped, so no text can pass for a turn.
 
     Repeated rows count once.  Turns with equal numbers are ordered by role
     and text; a null turn number counts as 0, a null role as the speaker
-    ``unknown``, a null text as empty.  Rows without conv_id form one
-    conversation.  A conversation of system turns alone gives no row.
+    ``unknown``, a null text as empty.  A row without conv_id is a conversation
+    of its own.  A conversation of system turns alone gives no row.
     """
     clean = turns.select(
         "conv_id",
+        F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("alone"),
         F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    speakers = clean.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
-    parts = clean.groupBy("conv_id", F.floor(F.col("turn") / TURNS_PER_PART).alias("part")).agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    # The system turns that a part begins with open the conversation if no other turn comes before them.
-    other = F.array_position(F.transform("turns", lambda t: t["role"] != SYSTEM), True)
-    leads = parts.select("conv_id", "part", other.alias("other"), F.when(other == 0, F.col("turns")).otherwise(F.slice("turns", 1, F.greatest(other - 1, F.lit(0)).cast("int"))).alias("lead"))
-    first = leads.groupBy(F.col("conv_id").alias("opened")).agg(
-        F.min(F.when(F.col("other") > 0, F.col("part"))).alias("first_part"), F.array_sort(F.collect_list(F.when(F.size("lead") > 0, F.struct("part", "lead")))).alias("leads")
+        escape_marks(F.coalesce("role", F.lit("unknown"))).alias("role"),
+        escape_marks(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    openings = first.select("opened", F.filter("leads", lambda o: o["part"] <= F.col("first_part")).alias("openings"))
-    named = speakers.join(openings, F.col("of").eqNullSafe(F.col("opened")))
-    joined = parts.join(named, F.col("conv_id").eqNullSafe(F.col("of")))
-    earlier = F.flatten(F.transform(F.filter("openings", lambda o: o["part"] < F.col("part")), lambda o: o["lead"]))
-    joined = joined.withColumn("turns", F.concat(earlier, F.col("turns")))
+    dialogues = clean.groupBy("conv_id", "alone").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    speakers = F.array_distinct(F.filter(F.col("turns")["role"], lambda role: role != SYSTEM))
+    seats = dialogues.select("conv_id", "turns", F.explode(speakers).alias("speaker"))
     speaker, end = F.col("speaker"), F.lit("<|end|>\n")
 
     def opening(turn: Column) -> Column:
@@ -60,10 +54,9 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         span = F.struct(begin.alias("start"), stop.alias("end"))
         return F.struct((stop + 1).alias("at"), F.when(turn["role"] == speaker, F.array_append(state["mask"], span)).otherwise(state["mask"]).alias("mask"))
 
-    return joined.select(
+    return seats.select(
         "conv_id",
         "speaker",
-        "part",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("turns", lambda t: F.concat(opening(t), t["text"], end)), "").alias("text"),
         F.aggregate("turns", F.struct(F.lit(0).alias("at"), F.array().cast(MASK).alias("mask")), advance, lambda s: s["mask"]).alias("mask"),
