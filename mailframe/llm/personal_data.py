@@ -28,8 +28,9 @@ KINDS = [*PATTERNS, "id"]
 CANDIDATE = r"(?:\G|(?<![A-Za-z0-9_-]))(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# Characters in front of an identifier in which the word before it is sought.
-CONTEXT_CHARS = 40
+# A word is a pattern for identifiers that start at most so many characters behind it. Runs of more letters are no words.
+CONTEXT_CHARS, LONGEST_WORD = 40, 60
+WORD_BEFORE = rf"(?<!\p{{L}})(\p{{L}}{{1,{LONGEST_WORD}}}+)([^\p{{L}}]{{0,{CONTEXT_CHARS}}}+)$"
 MIN_KNOWN = 5
 MIN_CONFIDENCE = 0.5
 # Patterns that are broadcast to count their words in the texts; more are counted by a shuffle.
@@ -110,10 +111,13 @@ def scan_texts(docs: DataFrame, key: Column, text_col: str = "text") -> DataFram
     found = docs.withColumns({"key": key, "base": base_spans(text)}).withColumn("others", candidate_spans(text, F.col("base")))
 
     def mention(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT_CHARS)))
+        # One character more than a word and its distance, so that a longer run of letters shows.
+        longest = CONTEXT_CHARS + LONGEST_WORD + 1
+        before = F.substring(text, F.greatest(span["start"] - longest + 1, F.lit(1)), F.least(span["start"], F.lit(longest)))
         return F.struct(
             span.alias("span"),
-            F.lower(F.regexp_extract(before, r"(\p{L}+)[^\p{L}]*$", 1)).alias("pattern"),
+            F.lower(F.regexp_extract(before, WORD_BEFORE, 1)).alias("pattern"),
+            (span["start"] - F.length(F.regexp_extract(before, WORD_BEFORE, 2))).alias("word_end"),
             F.xxhash64(F.substring(text, span["start"] + 1, span["end"] - span["start"])).alias("value"),
         )
 
@@ -138,12 +142,14 @@ def discover(docs: DataFrame, scanned: DataFrame, text_col: str = "text") -> Dat
     only raise the confidence of other patterns, so the passes go on until
     one reveals nothing new.
     """
-    mentions = scanned.where(F.size("mentions") > 0).select("key", F.explode("mentions").alias("m")).select("key", "m.span", "m.pattern", "m.value").where("pattern <> ''").checkpoint()
-    graph = mentions.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.min(F.col("span.kind")).alias("kind")).checkpoint()
+    mentions = scanned.where(F.size("mentions") > 0).select("key", F.explode("mentions").alias("m")).select("key", "m.span", "m.pattern", "m.word_end", "m.value").where("pattern <> ''").checkpoint()
+    graph = mentions.groupBy("pattern", "value").agg(F.min(F.col("span.kind")).alias("kind")).checkpoint()
+    # A word before a list of identifiers is one use.
+    uses = mentions.select("pattern", "key", "word_end").distinct().groupBy("pattern").agg(F.count("*").alias("followed"))
     base = KINDS.index("id")
-    totals = graph.groupBy("pattern").agg(F.sum("n").alias("followed"), F.count("*").alias("values"), F.max("kind").alias("last_kind"))
+    totals = graph.groupBy("pattern").agg(F.count("*").alias("values"), F.max("kind").alias("last_kind"))
     # Only patterns with enough identifiers, some of them of no fixed kind, can ever reveal anything.
-    able = totals.where((F.col("values") >= MIN_KNOWN) & (F.col("last_kind") == base)).drop("last_kind").checkpoint()
+    able = totals.where((F.col("values") >= MIN_KNOWN) & (F.col("last_kind") == base)).drop("last_kind").join(uses, "pattern").checkpoint()
     followed = F.col("followed") / F.col("uses")
     usable = able.join(_word_counts(docs, able.select("pattern"), text_col), "pattern").where(followed >= MIN_CONFIDENCE).select("pattern", "values", followed.alias("share")).checkpoint()
     links = graph.join(usable, "pattern", "left_semi").select("pattern", "value", "kind").checkpoint()
@@ -152,7 +158,7 @@ def discover(docs: DataFrame, scanned: DataFrame, text_col: str = "text") -> Dat
     seen = 0
     while True:
         support = links.join(fixed.union(revealed).distinct(), "value").groupBy("pattern").agg(F.count("*").alias("known")).where(F.col("known") >= MIN_KNOWN)
-        confident = usable.join(support, "pattern").where(F.col("share") * (0.5 + 0.5 * F.col("known") / F.col("values")) >= MIN_CONFIDENCE)
+        confident = usable.join(support, "pattern").where(F.col("share") * F.col("known") / F.col("values") >= MIN_CONFIDENCE)
         revealed = links.where(F.col("kind") == base).join(confident, "pattern", "left_semi").select("value").distinct().checkpoint()
         count = revealed.count()
         if count == seen:
