@@ -67,8 +67,10 @@ def resample(docs: DataFrame, labels: DataFrame, keep_share: float | None = None
     ``labels`` has doc_id and quality (1: good).  ``keep_share`` of the
     documents are selected; by default the share of good ones among the
     labelled.  Null and empty texts weigh 1, as nothing tells them apart.
-    Equal draws are selected by smaller doc_id.  Without good labels or
-    documents nothing is selected.
+    Every row is drawn by itself, also if its id or text is repeated or null;
+    the noise depends on the id and on the row's place in the table.  Equal
+    draws are selected by that place.  Without good labels or documents
+    nothing is selected.
     """
     good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
     if keep_share is None:
@@ -85,11 +87,11 @@ def resample(docs: DataFrame, labels: DataFrame, keep_share: float | None = None
                 sums.append(np.bincount(owner, weights=ratios.value[buckets], minlength=len(texts)))
             yield pd.Series(np.concatenate(sums) if sums else np.empty(0))
 
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
-    scored = docs.select("doc_id", weigh(F.col("text").cast("binary")).alias("log_weight"))
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "place", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
+    scored = docs.select("doc_id", F.monotonically_increasing_id().alias("place"), weigh(F.col("text").cast("binary")).alias("log_weight"))
     drawn = scored.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))).checkpoint()
     wanted = round(keep_share * drawn.count())
-    return drawn.withColumn("selected", _among_largest(drawn, wanted))
+    return drawn.withColumn("selected", _among_largest(drawn, wanted)).drop("place")
 
 
 def _among_largest(drawn: DataFrame, wanted: int):
@@ -106,5 +108,5 @@ def _among_largest(drawn: DataFrame, wanted: int):
     share = 1 - wanted / total
     low, high = drawn.approxQuantile("draw", [max(0.0, share - 2 * RANK_ERROR), min(1.0, share + 2 * RANK_ERROR)], RANK_ERROR)
     above = drawn.where(F.col("draw") > high).count()
-    last = drawn.where(F.col("draw").between(low, high)).orderBy(F.col("draw").desc(), "doc_id").offset(max(wanted - above, 1) - 1).first()
-    return (F.col("draw") > last["draw"]) | ((F.col("draw") == last["draw"]) & (F.col("doc_id") <= last["doc_id"]))
+    last = drawn.where(F.col("draw").between(low, high)).orderBy(F.col("draw").desc(), "place").offset(max(wanted - above, 1) - 1).first()
+    return (F.col("draw") > last["draw"]) | ((F.col("draw") == last["draw"]) & (F.col("place") <= last["place"]))
