@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.operators.requests import iso_date
-from mailframe.operators.vector_search import blocked_top_k, with_mail_criteria, with_request_criteria
+from mailframe.operators.vector_search import PART, blocked_top_k, with_mail_criteria, with_request_criteria
 
 HIT_COLUMNS = ["request_id", "rank", "email_id", "sender", "subject", "date", "similarity"]
 
@@ -30,6 +30,11 @@ def _mail(index: DataFrame) -> DataFrame:
     return index.where(F.col("user_id").isNotNull())
 
 
+def _layout(index: DataFrame) -> list[str]:
+    """The column that tells vector searches how a stored index is laid out, if it has one."""
+    return [PART] if PART in index.columns else []
+
+
 def _newest_first() -> list[Column]:
     return [F.col("date").desc_nulls_last(), F.col("email_id")]
 
@@ -179,7 +184,7 @@ def _with_text(top: DataFrame, index: DataFrame) -> DataFrame:
 def semantic_search(requests: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` by 0.3 cos(subject) + 0.7 cos(body) against the query vector; similarity is the score."""
     req = requests.where(F.col("query_embedding").isNotNull()).select("request_id", "user_id", "query_embedding")
-    cand = _mail(index).select("email_id", "user_id", "subject_embedding", "body_embedding")
+    cand = _mail(index).select("email_id", "user_id", "subject_embedding", "body_embedding", *_layout(index))
     top = blocked_top_k(req, cand, kind="weighted_cosine", k=k)
     return _hits(_with_text(top, index).withColumnRenamed("score", "similarity"))
 
@@ -187,7 +192,7 @@ def semantic_search(requests: DataFrame, index: DataFrame, k: int = TOP_K) -> Da
 def l2_search(requests: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` nearest body vectors; similarity is ``1 - distance`` to three decimals."""
     req = requests.where(F.col("query_embedding").isNotNull()).select("request_id", "user_id", "query_embedding")
-    cand = _mail(index).where(F.col("body_embedding").isNotNull()).select("email_id", "user_id", "body_embedding")
+    cand = _mail(index).where(F.col("body_embedding").isNotNull()).select("email_id", "user_id", "body_embedding", *_layout(index))
     top = blocked_top_k(req, cand, kind="l2", k=k)
     return _hits(_with_text(top, index).withColumn("similarity", F.round(F.lit(1.0) - F.col("score"), 3)))
 
@@ -198,7 +203,7 @@ def hybrid_search(requests: DataFrame, index: DataFrame, k: int = TOP_K, min_sco
         "request_id", "user_id", "query_embedding", "sender", "sender_domain", "from_date", "to_date", "is_important"
     )
     cand = _mail(index).select(
-        "email_id", "user_id", "subject_embedding", "body_embedding", "sender", "sender_domain", "date", "is_important"
+        "email_id", "user_id", "subject_embedding", "body_embedding", "sender", "sender_domain", "date", "is_important", *_layout(index)
     )
     top = blocked_top_k(with_request_criteria(req), with_mail_criteria(cand), kind="weighted_cosine", k=k, threshold=min_score, with_criteria=True)
     return _hits(_with_text(top, index).withColumnRenamed("score", "similarity"))

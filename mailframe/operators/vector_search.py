@@ -11,12 +11,17 @@ co-grouped, and each group is scored as one matrix product in numpy,
 keeping only the best ``k`` per request.  A final window keeps the best
 ``k`` per request across blocks.  Memory per task is bounded by the block
 sizes, and a mailbox holding a third of all mail spreads over many tasks.
+
+An index stored in parts (see ``sources.index_table``) needs no new blocks:
+requests are sent to the parts of their user, and the mail stays where it is.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +32,12 @@ from mailframe.functions.vectors import COSINE_EPSILON
 SUBJECT_WEIGHT = 0.3
 BODY_WEIGHT = 0.7
 
+# Column that numbers the parts in which a stored index keeps each user's mail.
+PART = "part"
+
+# A user who asks more than this in one run is searched in blocks, also in a stored index, so that no task holds all requests.
+REQUESTS_PER_PART = 20_000
+
 _RESULT = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -86,10 +97,11 @@ def with_mail_criteria(mail: DataFrame) -> DataFrame:
 
 
 def _contains(needles: pd.Series, texts: pd.Series) -> np.ndarray:
-    """Which texts hold each needle; each distinct needle is sought in all texts at once. An empty one is in every text."""
-    haystack = texts.to_numpy(dtype=str)
-    distinct, place = np.unique(needles.to_numpy(dtype=str), return_inverse=True)
-    return np.stack([np.strings.find(haystack, needle) >= 0 for needle in distinct])[place]
+    """Which texts hold each needle; each distinct needle is sought once in each distinct text. An empty one is in every text."""
+    place, distinct = pd.factorize(texts)
+    haystack = pa.array(distinct, pa.large_string())
+    sought, words = pd.factorize(needles)
+    return np.stack([pc.match_substring(haystack, word).to_numpy(zero_copy_only=False)[place] for word in words])[sought]
 
 
 def _criteria_mask(req: pd.DataFrame, cand: pd.DataFrame) -> np.ndarray:
@@ -160,24 +172,21 @@ def _scorer(kind: str, k: int, threshold: float | None, with_criteria: bool):
     return score_block
 
 
-def blocked_top_k(
-    requests: DataFrame,
-    candidates: DataFrame,
-    *,
-    kind: str,
-    k: int,
-    threshold: float | None = None,
-    with_criteria: bool = False,
-    request_block: int = 512,
-    candidate_block: int = 4096,
-) -> DataFrame:
-    """Best ``k`` candidates per request within the same ``user_id``.
+def _scored_in_parts(requests: DataFrame, candidates: DataFrame, scorer, request_block: int) -> DataFrame:
+    """Scores of each request against the parts of its user's mail; only requests are shuffled."""
+    places = ["user_id", PART]
+    parts = candidates.select("user_id", F.col(PART).alias("_part")).distinct()
+    asked = requests.join(parts, "user_id").withColumnRenamed("_part", PART)
+    searched = candidates.join(asked.select(*places).distinct(), places, "left_semi")
 
-    ``kind`` is ``weighted_cosine`` (score = 0.3 cos(subject) + 0.7 cos(body),
-    higher first) or ``l2`` (Euclidean distance on the body vector, nearer
-    first; ``score`` is the distance).  Returns ``request_id, email_id,
-    score, rank`` with ties broken by ``email_id``.
-    """
+    def score_part(req: pd.DataFrame, cand: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([scorer(req.iloc[start : start + request_block], cand) for start in range(0, max(len(req), 1), request_block)])
+
+    return asked.groupBy(*places).cogroup(searched.groupBy(*places)).applyInPandas(score_part, _RESULT)
+
+
+def _scored_in_blocks(requests: DataFrame, candidates: DataFrame, scorer, request_block: int, candidate_block: int) -> DataFrame:
+    """Scores of each request against blocks of its user's mail, after both sides are cut into blocks."""
     q_counts = requests.groupBy("user_id").agg(F.count(F.lit(1)).alias("_nq"))
     c_counts = candidates.groupBy("user_id").agg(F.count(F.lit(1)).alias("_nc"))
     blocks = q_counts.join(c_counts, "user_id").select(
@@ -198,7 +207,37 @@ def blocked_top_k(
         .drop("_rb", "_cb")
     )
     keys = ["user_id", "rblock", "cblock"]
-    scored = req.groupBy(*keys).cogroup(cand.groupBy(*keys)).applyInPandas(_scorer(kind, k, threshold, with_criteria), _RESULT)
+    return req.groupBy(*keys).cogroup(cand.groupBy(*keys)).applyInPandas(scorer, _RESULT)
+
+
+def blocked_top_k(
+    requests: DataFrame,
+    candidates: DataFrame,
+    *,
+    kind: str,
+    k: int,
+    threshold: float | None = None,
+    with_criteria: bool = False,
+    request_block: int = 512,
+    candidate_block: int = 4096,
+) -> DataFrame:
+    """Best ``k`` candidates per request within the same ``user_id``.
+
+    ``kind`` is ``weighted_cosine`` (score = 0.3 cos(subject) + 0.7 cos(body),
+    higher first) or ``l2`` (Euclidean distance on the body vector, nearer
+    first; ``score`` is the distance).  Returns ``request_id, email_id,
+    score, rank`` with ties broken by ``email_id``.
+    """
+    scorer = _scorer(kind, k, threshold, with_criteria)
+    if PART in candidates.columns:
+        asked = requests.groupBy("user_id").count()
+        many = asked.where(F.col("count") > REQUESTS_PER_PART).select("user_id")
+        scored = _scored_in_parts(requests.join(many, "user_id", "left_anti"), candidates, scorer, request_block)
+        if not many.isEmpty():
+            rest = _scored_in_blocks(requests.join(many, "user_id", "left_semi"), candidates.drop(PART), scorer, request_block, candidate_block)
+            scored = scored.unionByName(rest)
+    else:
+        scored = _scored_in_blocks(requests, candidates, scorer, request_block, candidate_block)
     order = Window.partitionBy("request_id").orderBy(F.col("order_key").desc(), F.col("email_id"))
     return (
         scored.withColumn("rank", F.row_number().over(order))

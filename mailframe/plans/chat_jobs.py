@@ -8,6 +8,7 @@ from mailframe.operators import retrieval, search
 from mailframe.operators.requests import request_normalize as normalize
 from mailframe.plans.common import tables
 from mailframe.session import scratch_path
+from mailframe.sources.index_table import write_index_table
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -47,6 +48,16 @@ def l2_search(spark: SparkSession, root: str) -> DataFrame:
     return search.l2_search(*_inputs(spark, root))
 
 
+def stored_index_search(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The semantic search over the index stored as ``table``, where vectors stay in place; without a table, one is made of the exported index."""
+    requests, index = _inputs(spark, root)
+    if table is None:
+        path = scratch_path(spark, "index-table")
+        table = path.rsplit("/", 1)[-1].replace("-", "_")
+        write_index_table(index, table, path)
+    return search.semantic_search(requests, spark.table(table))
+
+
 def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
     return search.hybrid_search(*_inputs(spark, root))
 

@@ -36,7 +36,7 @@ def gold_daily_summary(spark: SparkSession, root: str, as_of=None, gold_dir: str
     """
     gold_dir = gold_dir or scratch_path(spark, "gold")
     b = bronze(spark, root, as_of)
-    summary = layers.gold_daily_summary(b)
+    summary = layers.gold_daily_summary(b).checkpoint()  # One row per date, written and returned.
     gate = quality.quality_gate(b, as_of_column(as_of)).withColumn("checked_at", as_of_column(as_of)).checkpoint()
     gate.write.mode("append").parquet(f"{gold_dir}/_quality")
     if gate.first()["status"] == "PASS":
