@@ -12,6 +12,7 @@ its target share.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +26,9 @@ BLOCKS = 100
 ROWS_PER_SLICE = 2000
 # Slices are summed up within stretches of so many, and then the stretches, so that no task sums all slices of a source.
 SLICES_PER_STRETCH = 10_000
-BISECTIONS = 24
+# The exponent is halved in on this often in each pass over the sources, and in so many passes.
+HALVINGS_PER_PASS = 6
+PASSES = 4
 ADDED = ("n_tokens", "source_weight", "pass_no", "block", "slot")
 
 
@@ -46,35 +49,41 @@ def token_count(text: Column) -> Column:
     return F.when(trimmed == "", 0).otherwise(F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).cast("long")
 
 
-def mix_at(shares: DataFrame, exponent: float, budget_share: float | None = None) -> Mix:
-    """Evaluate one exponent over the table of source ``share``s.
+def mixes_at(shares: DataFrame, exponents: list[float], budget_share: float | None = None) -> list[Mix]:
+    """Evaluate exponents, in ascending order, in one pass over the table of source ``share``s.
 
     ``scale`` turns share ** (exponent - 1) into the number of times a source
     is read.  Without a budget it is the smallest one that uses every
     document at least once.
     """
-    power, pull = F.pow("share", F.lit(exponent)), F.pow("share", F.lit(exponent - 1))
-    row = shares.agg(F.sum(power).alias("z"), F.sum(power * F.log("share")).alias("s"), F.min(pull).alias("low"), F.max(pull).alias("high")).first()
-    scale = 1 / row["low"] if budget_share is None else budget_share / row["z"]
-    return Mix(exponent, float(math.log(row["z"]) - exponent * row["s"] / row["z"]), scale * row["high"], scale, row["z"])
+    power, pull = F.pow("share", F.col("exponent")), F.pow("share", F.col("exponent") - 1)
+    tried = shares.select("share", F.explode(F.lit(exponents)).alias("exponent"))
+    sums = tried.groupBy("exponent").agg(F.sum(power).alias("z"), F.sum(power * F.log("share")).alias("s"), F.min(pull).alias("low"), F.max(pull).alias("high"))
+    mixes = []
+    for row in sums.collect():
+        scale = 1 / row["low"] if budget_share is None else budget_share / row["z"]
+        entropy = float(math.log(row["z"]) - row["exponent"] * row["s"] / row["z"])
+        mixes.append(Mix(row["exponent"], entropy, scale * row["high"], scale, row["z"]))
+    return sorted(mixes, key=lambda mix: mix.exponent)
 
 
 def find_exponent(shares: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None, budget_share: float | None = None) -> Mix:
     """The flattest mix within ``max_repeats``, or the one whose entropy in nats is ``target_entropy``."""
 
-    def too_flat(mix: Mix) -> bool:
-        return mix.repeats > max_repeats if target_entropy is None else mix.entropy > target_entropy
+    def fits(mix: Mix) -> bool:
+        return mix.repeats <= max_repeats if target_entropy is None else mix.entropy <= target_entropy
 
-    flat = mix_at(shares, 0.0, budget_share)
-    if not too_flat(flat):
+    flat, best = mixes_at(shares, [0.0, 1.0], budget_share)
+    if fits(flat):
         return flat
-    low, best = 0.0, mix_at(shares, 1.0, budget_share)
-    for _ in range(BISECTIONS):
-        middle = mix_at(shares, (low + best.exponent) / 2, budget_share)
-        if too_flat(middle):
-            low = middle.exponent
-        else:
-            best = middle
+    low, step = 0.0, 1.0
+    for _ in range(PASSES):
+        # All exponents that the next halvings may ask for are evaluated together.
+        step /= 2**HALVINGS_PER_PASS
+        middles = mixes_at(shares, [low + i * step for i in range(1, 2**HALVINGS_PER_PASS)], budget_share)
+        first = bisect_left(middles, True, key=fits)
+        best = middles[first] if first < len(middles) else best
+        low += first * step
     return best
 
 
@@ -101,7 +110,8 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target
         "doc_id",
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("mix_key"),
         token_count(F.col("text")).alias("n_tokens"),
-        F.xxhash64(F.col("doc_id"), F.lit(seed)).alias("mix_order"),
+        # Documents without an id are told apart by their texts, so that they spread as well.
+        F.xxhash64(F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed)).alias("mix_order"),
     )
     # Each source's random order is cut into slices, so that one large source spreads over many tasks.
     slices = 1 + docs.count() // ROWS_PER_SLICE
@@ -137,5 +147,5 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target
         "source_weight",
         "pass_no",
         F.least(F.greatest(block, F.lit(0)), F.lit(blocks - 1)).cast("int").alias("block"),
-        F.xxhash64("doc_id", "pass_no", F.lit(seed + 1)).alias("slot"),
+        F.xxhash64("mix_order", "pass_no", F.lit(seed + 1)).alias("slot"),
     )
