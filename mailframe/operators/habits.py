@@ -73,18 +73,40 @@ def reply_times(messages: DataFrame) -> DataFrame:
     # Newest first, so that the frame of later messages grows from row to row instead of being read anew.
     later = Window.partitionBy(*talk).orderBy(-F.col("at")).rangeBetween(Window.unboundedPreceding, -1)
     answered = mail.withColumn("wait", F.min(F.when(F.col("own"), F.col("at"))).over(later) - F.col("at")).where(~F.col("own"))
-    times = answered.groupBy("user_email").agg(
-        F.count(F.lit(1)).alias("received"),
-        F.count("wait").alias("answered"),
-        (F.avg("wait") / MICROS_PER_HOUR).alias("mean_hours"),
-        (F.percentile("wait", F.lit(0.5)) / MICROS_PER_HOUR).alias("median_hours"),
-    )
+    # A message without an answer has no wait; equal waits of a mailbox are counted once for all figures.
+    waits = answered.groupBy("user_email", F.floor(F.col("wait") / MICROS_PER_HOUR).alias("hour"), "wait").agg(F.count(F.lit(1)).alias("n"))
+    n_answered = F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("n"))), F.lit(0))
+    times = waits.groupBy("user_email").agg(
+        F.sum("n").alias("received"),
+        n_answered.alias("answered"),
+        (F.try_divide(F.sum(F.col("wait").cast("double") * F.col("n")), n_answered) / MICROS_PER_HOUR).alias("mean_hours"),
+    ).join(_median_waits(waits.where("wait IS NOT NULL")), "user_email", "left")
     ends = mail.groupBy(*talk).agg(F.max(F.when(F.col("own"), F.col("at"))).alias("last_own"), F.max(F.when(~F.col("own"), F.col("at"))).alias("last_received"))
     open_talks = ends.groupBy("user_email").agg(F.count_if(F.col("last_received") > F.coalesce("last_own", F.col("last_received") - 1)).alias("waiting"))
     joined = times.join(open_talks, "user_email").withColumn("pace", F.round("mean_hours", 6))
     return joined.join(_slower_share(joined), "pace", "left").select("user_email", "received", "answered", "mean_hours", "median_hours", "waiting", "faster_percent")
 
 
+def _median_waits(waits: DataFrame) -> DataFrame:
+    """(user_email, median_hours) from waits counted by mailbox and ``hour``.
+
+    Whole hours are placed first, so that only waits of the hours that hold
+    the middle are sorted, and no task keeps all waits of a mailbox.
+    """
+    before, hour = (Window.unboundedPreceding, -1), ["user_email", "hour"]
+    owner = Window.partitionBy("user_email")
+    sizes = waits.groupBy(*hour).agg(F.sum("n").alias("size"))
+    earlier = F.coalesce(F.sum("size").over(owner.orderBy("hour").rowsBetween(*before)), F.lit(0))
+    sizes = sizes.select(*hour, "size", earlier.alias("earlier"), F.sum("size").over(owner).alias("all"))
+    # The middle one or two waits, as places from 0 within their hour.
+    middle = F.array_distinct(F.array(F.floor((F.col("all") - 1) / 2), F.floor(F.col("all") / 2)))
+    wanted = sizes.withColumn("place", F.explode(F.transform(middle, lambda place: place - F.col("earlier")))).where("place >= 0 AND place < size").select(*hour, "place")
+    sought = waits.join(wanted.select(*hour).distinct(), hour, "left_semi")
+    first = F.coalesce(F.sum("n").over(Window.partitionBy(*hour).orderBy("wait").rowsBetween(*before)), F.lit(0))
+    found = sought.withColumn("first", first).join(wanted, hour).where("place >= first AND place < first + n")
+    return found.groupBy("user_email").agg((F.avg("wait") / MICROS_PER_HOUR).alias("median_hours"))
+
+
 def _slower_share(mailboxes: DataFrame) -> DataFrame:
     """(pace, faster_percent) for every distinct ``pace``: the percentage of mailboxes with a greater one.
 

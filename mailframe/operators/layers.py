@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions.text import last_bracketed_or_trimmed
@@ -31,10 +33,9 @@ def domain_windows(bronze: DataFrame, width: str = "1 hour", with_subjects: bool
     return out.select(*cols)
 
 
-def _mail_counts(bronze: DataFrame, *keys: str) -> DataFrame:
-    """Mail per date, ``keys``, sender domain and UTC hour; totals, top domains and busiest hours are sums of these counts."""
-    dated = bronze.where(F.col("date").isNotNull())
-    return dated.groupBy("date", *keys, "sender_domain", F.hour("email_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+def mail_counts(bronze: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Mail ``n`` per date, ``keys``, sender domain and UTC hour, of which totals, top domains and busiest hours are sums; ``also`` are further aggregates."""
+    return bronze.groupBy("date", *keys, "sender_domain", F.hour("email_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("n"), *also)
 
 
 def _summarize(counts: DataFrame, keys: list[str], top: int) -> DataFrame:
@@ -73,7 +74,12 @@ def _summarize(counts: DataFrame, keys: list[str], top: int) -> DataFrame:
 
 def gold_daily_summary(bronze: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFrame:
     """Per day: total mail, the top domains as ``domain:n`` joined by ``|``, and the busiest UTC hour."""
-    return _summarize(_mail_counts(bronze), ["date"], top)
+    return summarize_days(mail_counts(bronze), top)
+
+
+def summarize_days(counts: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFrame:
+    """The daily summary from ``mail_counts``; mail without a date is left out."""
+    return _summarize(counts.where(F.col("date").isNotNull()), ["date"], top)
 
 
 def gold_after_runs(bronze: DataFrame, touched: DataFrame, top: int = GOLD_TOP_DOMAINS) -> DataFrame:
@@ -85,7 +91,7 @@ def gold_after_runs(bronze: DataFrame, touched: DataFrame, top: int = GOLD_TOP_D
     only repeats counts.
     """
     runs = touched.select(F.col("arrived").alias("run_date"), "date", "added")
-    so_far = _mail_counts(bronze, "arrived").join(runs, "date").where("arrived <= run_date")
+    so_far = mail_counts(bronze, "arrived").join(runs, "date").where("arrived <= run_date")
     summary = _summarize(so_far.select("run_date", "date", "sender_domain", "hour", "n"), ["run_date", "date"], top)
     return runs.join(summary, ["run_date", "date"])
 

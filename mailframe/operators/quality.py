@@ -76,33 +76,36 @@ def quality_by_mailbox(bronze: DataFrame, as_of: Column) -> DataFrame:
     return _report_scores(bronze.groupBy("user_email").agg(*_report_aggregates()), as_of, ["user_email"])
 
 
-def quality_gate(bronze: DataFrame, as_of: Column) -> DataFrame:
-    """Weighted score that decides whether the gold layer may be written (PASS) or not (FAIL)."""
+def gate_counts(as_of: Column) -> list[Column]:
+    """What the gate needs beside the number ``n`` of all mail: the ``complete``, ``fresh`` and ``accurate`` mail."""
     complete = F.lit(True)
     for name in GATE_FIELDS:
         complete = complete & _filled(name)
     age = F.unix_micros(as_of) - F.unix_micros(F.col("email_timestamp"))
-    fresh = F.coalesce((age >= 0) & (age < GATE_FRESH_HOURS * 3_600_000_000), F.lit(False))
-    accurate = F.coalesce(
-        (F.col("email_length") > 0) & F.col("sender_domain").contains(".") & (F.col("subject") != ""), F.lit(False)
-    )
-    agg = bronze.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(complete).alias("_c"),
-        F.count_if(fresh).alias("_f"),
-        F.count_if(accurate).alias("_a"),
-    )
-    n = F.col("n")
+    fresh = (age >= 0) & (age < GATE_FRESH_HOURS * 3_600_000_000)
+    accurate = (F.col("email_length") > 0) & F.col("sender_domain").contains(".") & (F.col("subject") != "")
+    return [
+        F.count_if(complete).alias("complete"),
+        F.count_if(fresh).alias("fresh"),
+        F.count_if(accurate).alias("accurate"),
+    ]
 
-    def pct(c: str) -> Column:
-        return F.when(n > 0, F.col(c) * 100.0 / n).otherwise(0.0)
 
-    wc, wf, wa = GATE_WEIGHTS
-    out = agg.select(
-        n.cast("bigint").alias("total_records"),
-        pct("_c").alias("completeness"),
-        pct("_f").alias("freshness"),
-        pct("_a").alias("accuracy"),
+def judge_counts(counts: DataFrame) -> DataFrame:
+    """The gate's record from ``n`` and ``gate_counts``, which may be spread over many rows."""
+    n = F.col("total_records")
+    sums = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n", "complete", "fresh", "accurate")))
+
+    def percent(name: str) -> Column:
+        return F.when(n > 0, F.col(name) * 100.0 / n).otherwise(0.0)
+
+    out = sums.withColumnRenamed("n", "total_records").select(
+        "total_records", percent("complete").alias("completeness"), percent("fresh").alias("freshness"), percent("accurate").alias("accuracy")
     )
-    score = F.lit(wc) * F.col("completeness") + F.lit(wf) * F.col("freshness") + F.lit(wa) * F.col("accuracy")
+    score = sum((F.lit(weight) * F.col(name) for weight, name in zip(GATE_WEIGHTS, ("completeness", "freshness", "accuracy"))), F.lit(0.0))
     return out.withColumn("score", score).withColumn("status", F.when(F.col("score") >= PASS_SCORE, "PASS").otherwise("FAIL"))
+
+
+def quality_gate(bronze: DataFrame, as_of: Column) -> DataFrame:
+    """Weighted score that decides whether the gold layer may be written (PASS) or not (FAIL)."""
+    return judge_counts(bronze.agg(F.count(F.lit(1)).alias("n"), *gate_counts(as_of)))

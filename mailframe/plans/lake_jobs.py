@@ -35,10 +35,12 @@ def gold_daily_summary(spark: SparkSession, root: str, as_of=None, gold_dir: str
     is appended to ``<gold_dir>/_quality`` either way.
     """
     gold_dir = gold_dir or scratch_path(spark, "gold")
-    b = bronze(spark, root, as_of)
-    summary = layers.gold_daily_summary(b).checkpoint()  # One row per date, written and returned.
-    gate = quality.quality_gate(b, as_of_column(as_of)).withColumn("checked_at", as_of_column(as_of)).checkpoint()
+    now = as_of_column(as_of)
+    # Bronze is read once: the gate and the summary are both sums of these counts.
+    counts = layers.mail_counts(bronze(spark, root, as_of), also=quality.gate_counts(now)).checkpoint()
+    gate = quality.judge_counts(counts).withColumn("checked_at", now).checkpoint()
     gate.write.mode("append").parquet(f"{gold_dir}/_quality")
+    summary = layers.summarize_days(counts).checkpoint()  # One row per date, written and returned.
     if gate.first()["status"] == "PASS":
         lake.write_gold(summary, gold_dir)
     return summary
