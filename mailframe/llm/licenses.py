@@ -53,6 +53,22 @@ the software is provided as is and {{12}} disclaims all warranties with regard t
 in no event shall {{12}} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from
 loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software
 """
+# Identifiers that source files state behind "SPDX-License-Identifier:", as words.
+SPDX = [
+    ("agpl-3", "agpl 3 0"),
+    ("apache-2", "apache 2 0"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("cc-by", "cc by 4 0"),
+    ("gpl-2", "gpl 2 0"),
+    ("gpl-3", "gpl 3 0"),
+    ("isc", "isc"),
+    ("lgpl-2", "lgpl 2 0"),
+    ("lgpl-2.1", "lgpl 2 1"),
+    ("lgpl-3", "lgpl 3 0"),
+    ("mit", "mit"),
+    ("mpl-2", "mpl 2 0"),
+]
 _GNU = "general public license [[as published by the free software foundation]] [[either]] version"
 # Whole texts, and notices that name a license.
 NOTICES = [
@@ -64,7 +80,9 @@ NOTICES = [
     ("cc-by", "licensed under [[a]] [[the]] cc by 4 0"),
     ("cc-by-nc", "licensed under [[a]] [[the]] creative commons attribution noncommercial [[{{3}}]] license"),
     ("gpl-2", f"under the [[terms of the]] gnu {_GNU} 2"),
+    ("gpl-2", "under the [[terms of the]] [[gnu]] gpl v2"),
     ("gpl-3", f"under the [[terms of the]] gnu {_GNU} 3"),
+    ("gpl-3", "under the [[terms of the]] [[gnu]] gpl v3"),
     ("isc", ISC),
     ("isc", "licensed under the [[terms of the]] isc license"),
     ("lgpl-2", f"under the [[terms of the]] gnu library {_GNU} 2"),
@@ -73,6 +91,8 @@ NOTICES = [
     ("mit", MIT),
     ("mit", "licensed under the [[terms of the]] mit license"),
     ("mpl-2", "subject to the terms of the mozilla public license [[v]] [[version]] 2 0"),
+    # A file may name several licenses, joined by "or" or "and".
+    *((label, f"spdx license identifier [[{{{{8}}}} or]] [[{{{{8}}}} and]] {name}") for label, name in SPDX),
 ]
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
