@@ -45,8 +45,7 @@ class Mix:
 
 def token_count(text: Column) -> Column:
     """Blank-separated tokens of a text; null, empty and blank texts have none."""
-    trimmed = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
-    return F.when(trimmed == "", 0).otherwise(F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).cast("long")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("long")
 
 
 def mixes_at(shares: DataFrame, exponents: list[float], budget_share: float | None = None) -> list[Mix]:
