@@ -17,7 +17,7 @@ def bronze_scan(spark: SparkSession, root: str, user_email: str | None = None, b
     """Read bronze, or one mailbox's partitions; without a table folder, bronze is built and written first."""
     if bronze_dir is None:
         bronze_dir = scratch_path(spark, "bronze")
-        lake.write_bronze(bronze(spark, root), bronze_dir, mode="overwrite")
+        lake.write_bronze(bronze(spark, root), bronze_dir, mode="overwrite", partitions=lake.BY_MAILBOX)
     return lake.read_bronze(spark, bronze_dir, user_email).select("id", "user_email", "date", "email_timestamp", "from", "subject")
 
 
