@@ -25,6 +25,9 @@ HYBRID_MIN_SCORE = 0.1
 # A mailbox with more mail than this meets its user's requests in several parts, so that it spreads over many tasks.
 MAIL_PER_PART = 20_000
 
+# The day of mail without a date: before all others.
+NO_DAY = -(1 << 31)
+
 
 def _mail(index: DataFrame) -> DataFrame:
     return index.where(F.col("user_id").isNotNull())
@@ -53,7 +56,7 @@ def _ranked_by_day(rows: DataFrame, group: str) -> DataFrame:
     Mail is sorted within its day and placed behind the mail of all newer
     days, so no task sorts a whole group.
     """
-    day = F.coalesce(F.unix_date(F.to_date("date")), F.lit(-(1 << 31)))
+    day = F.coalesce(F.unix_date(F.to_date("date")), F.lit(NO_DAY))
     dated = rows.withColumn("_day", day)
     newer_days = Window.partitionBy(group).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     days = dated.groupBy(group, "_day").agg(F.count("*").alias("_n"))
@@ -77,33 +80,51 @@ def _hits(df: DataFrame) -> DataFrame:
     return df.select(*HIT_COLUMNS)
 
 
-def _criteria_match(req_prefix: str = "r.", mail_prefix: str = "m.") -> Column:
-    def r(c: str) -> Column:
-        return F.col(f"{req_prefix}{c}")
+def _mail_by_day(mail: DataFrame) -> DataFrame:
+    """Each user's mail as one list per day, newest first; mail without a date is on ``NO_DAY``."""
+    newest_first = F.struct(
+        (-F.unix_micros("date")).alias("age"), "email_id", "sender", "subject", "date", "is_important",
+        F.lower("sender").alias("low_sender"), F.lower("sender_domain").alias("low_domain"),
+    )
+    day = F.coalesce(F.unix_date(F.to_date("date")), F.lit(NO_DAY)).alias("day")
+    return mail.groupBy("user_id", day).agg(F.array_sort(F.collect_list(newest_first)).alias("mail"))
+
+
+def _matching_mail() -> Column:
+    """Of a day's ``mail``, what matches the request's sender, domain and importance, in order."""
 
-    def m(c: str) -> Column:
-        return F.col(f"{mail_prefix}{c}")
+    def holds(text: Column, wanted: str) -> Column:
+        return (F.col(wanted) == "") | F.coalesce(F.contains(text, F.col(wanted)), F.lit(False))
 
-    def applied(c: str) -> Column:
-        return r(c).isNotNull() & (r(c) != "")
+    def matches(m: Column) -> Column:
+        important = F.col("wanted_important").isNull() | F.coalesce(m["is_important"] == F.col("wanted_important"), F.lit(False))
+        return important & holds(m["low_domain"], "wanted_domain") & holds(m["low_sender"], "wanted_sender")
 
-    sender_ok = ~applied("sender") | F.coalesce(F.lower(m("sender")).contains(F.lower(r("sender"))), F.lit(False))
-    domain_ok = ~applied("sender_domain") | F.coalesce(F.lower(m("sender_domain")).contains(F.lower(r("sender_domain"))), F.lit(False))
-    from_ok = r("from_date").isNull() | F.coalesce(m("date") >= F.to_timestamp(r("from_date")), F.lit(False))
-    to_ok = r("to_date").isNull() | F.coalesce(m("date") < F.to_timestamp(F.date_add(r("to_date"), 1)), F.lit(False))
-    imp_ok = r("is_important").isNull() | F.coalesce(m("is_important") == r("is_important"), F.lit(False))
-    return sender_ok & domain_ok & from_ok & to_ok & imp_ok
+    return F.filter("mail", matches)
 
 
 def criteria_search(requests: DataFrame, index: DataFrame, strategies=("FILTER_FIRST", "HYBRID")) -> DataFrame:
-    """All of the user's mail matching every given criterion, newest first, no limit; similarity 0."""
-    asked = requests.where(F.col("strategy").isin(*strategies)).select("request_id", "user_id", "sender", "sender_domain", "from_date", "to_date", "is_important")
-    r, m = _in_parts(asked, _mail(index).select("email_id", "user_id", "sender", "sender_domain", "date", "is_important", "subject"), index)
-    same_user = (F.col("r.user_id") == F.col("m.user_id")) & (F.col("r.part") == F.col("m.part"))
-    pairs = r.alias("r").join(m.alias("m"), same_user & _criteria_match()).select(
-        "r.request_id", "m.email_id", "m.sender", "m.subject", "m.date", F.lit(0.0).alias("similarity")
-    ).checkpoint()  # Ranking reads the matches twice.
-    return _hits(_ranked_by_day(pairs, "request_id"))
+    """All of the user's mail matching every given criterion, newest first, no limit; similarity 0.
+
+    Requests meet their user's mail day by day, first to count the matches and
+    then to return them, numbered from the count of all newer days.  So only
+    requests and mail are shuffled, never the matches, which may be many more.
+    """
+    asked = requests.where(F.col("strategy").isin(*strategies)).select(
+        "request_id", "user_id", "from_date", "to_date", F.col("is_important").alias("wanted_important"),
+        F.coalesce(F.lower("sender"), F.lit("")).alias("wanted_sender"), F.coalesce(F.lower("sender_domain"), F.lit("")).alias("wanted_domain"),
+    )
+    by_day = _mail_by_day(_mail(index))
+    in_time = (F.col("from_date").isNull() | (F.col("day") >= F.unix_date("from_date"))) & (
+        F.col("to_date").isNull() | ((F.col("day") <= F.unix_date("to_date")) & (F.col("day") != NO_DAY))
+    )
+    days = asked.join(by_day.select("user_id", "day"), "user_id").where(in_time).drop("from_date", "to_date")
+    counted = days.join(by_day, ["user_id", "day"]).withColumn("matches", F.size(_matching_mail())).drop("mail").where("matches > 0")
+    newer_days = Window.partitionBy("request_id").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("newer", F.coalesce(F.sum("matches").over(newer_days), F.lit(0)))
+    found = placed.join(by_day, ["user_id", "day"]).select("request_id", "newer", F.posexplode(_matching_mail()).alias("place", "m"))
+    rank = (F.col("newer") + F.col("place") + 1).cast("int").alias("rank")
+    return found.select("request_id", rank, "m.email_id", "m.sender", "m.subject", "m.date", F.lit(0.0).alias("similarity"))
 
 
 def _period_bounds(requests: DataFrame) -> DataFrame:

@@ -94,3 +94,9 @@ def test_period_and_date_searches(spark, index):
         "week": expected("big", lambda r: r[4] and NOW - dt.timedelta(days=7) <= r[4] <= NOW),
     }
     assert found(search.date_search(requests, index)) == {"day": expected("big", lambda r: r[4] and r[4].date() == dt.date(2025, 10, 17))}
+
+
+def test_criteria_matches_are_never_shuffled(spark, index, capsys):
+    search.criteria_search(spark.createDataFrame([request("all", strategy="FILTER_FIRST")], REQUESTS), index).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("Generate posexplode")]
