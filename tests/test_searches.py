@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from mailframe.operators import search
+from mailframe.operators import reports, search
 
 MAIL = "email_id string, user_id string, sender string, sender_domain string, date timestamp, is_important boolean, subject string"
 REQUESTS = (
@@ -100,3 +101,32 @@ def test_criteria_matches_are_never_shuffled(spark, index, capsys):
     search.criteria_search(spark.createDataFrame([request("all", strategy="FILTER_FIRST")], REQUESTS), index).explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan[: plan.index("Generate posexplode")]
+
+
+@pytest.mark.parametrize("pairs", [search.PAIRS_PER_COPY, 50])
+def test_prompts_of_filtering_requests_hold_all_matches_without_shuffling_them(spark, index, monkeypatch, capsys, pairs):
+    """Also if a mailbox is copied for its requests."""
+    monkeypatch.setattr(search, "PAIRS_PER_COPY", pairs)
+    filtering = spark.createDataFrame(
+        [
+            *(request(f"all{n}", strategy="FILTER_FIRST") for n in range(4)),
+            request("sender", strategy="FILTER_FIRST", sender="ANN1", is_important=True),
+            request("dates", strategy="FILTER_FIRST", from_date=dt.date(2025, 10, 15), to_date=dt.date(2025, 10, 18)),
+            request("until", "small", strategy="FILTER_FIRST", to_date=dt.date(2025, 10, 18)),
+            request("nobody", "none", strategy="FILTER_FIRST"),
+            request("no user", None, strategy="FILTER_FIRST"),
+        ],
+        REQUESTS,
+    )
+    mail = index.withColumn("body", F.concat(F.lit("text of "), "email_id"))
+    recent = search.recent_messages(spark.createDataFrame([request("recent")], REQUESTS), mail, 3)
+    asked = filtering.select("request_id").union(recent.select("request_id").distinct()).withColumn("message", F.lit("what?"))
+    history = spark.createDataFrame([("dates", 1, "user", "hi")], "request_id string, turn int, role string, content string")
+    listed = search.criteria_search(filtering, mail).union(recent)
+    prompts = reports.chat_context_prompts(asked, history, recent, mail, filtering).orderBy("request_id").collect()
+    assert prompts == reports.chat_context_prompts(asked, history, listed, mail).orderBy("request_id").collect()
+    assert {row["request_id"]: row["n_hits"] for row in prompts}["all0"] == len(expected("big", lambda r: True))
+
+    search.with_matching_mail(filtering, mail, F.col("email_id")).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("Join")]
